@@ -16,7 +16,8 @@ WITH clean_orders AS (
         CAST(order_dow AS SMALLINT) AS order_dow,
         CAST(order_hour_of_day AS SMALLINT) AS order_hour_of_day,
         CASE WHEN days_since_prior_order IS NULL OR trim(days_since_prior_order) = '' THEN NULL
-             ELSE CAST(round_even(CAST(trim(days_since_prior_order) AS DOUBLE), 0) AS SMALLINT)
+             WHEN regexp_full_match(trim(days_since_prior_order), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+             THEN CAST(round_even(CAST(trim(days_since_prior_order) AS DOUBLE), 0) AS SMALLINT)
         END AS days_since_prior_order
     FROM shop_orders
     WHERE eval_set IN ('prior', 'train', 'test')
