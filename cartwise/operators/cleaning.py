@@ -129,7 +129,7 @@ def tagged_lines(prior: DataFrame, train: DataFrame) -> DataFrame:
     )
 
 
-def _typed_line_cols():
+def typed_line_columns():
     return [
         F.col("order_id").cast("bigint").alias("order_id"),
         F.col("product_id").cast("bigint").alias("product_id"),
@@ -150,7 +150,7 @@ def basket_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Da
     order_id, and the per-(order, product) reduction reuses that
     partitioning, so per-order aggregates downstream need no new shuffle.
     """
-    typed = lines.select(*_typed_line_cols())
+    typed = lines.select(*typed_line_columns())
     valid = typed.join(products.select("product_id"), "product_id", "left_semi")
     with_order = valid.join(orders, "order_id")
     keys = ["order_id", "product_id", *[c for c in ORDER_COLUMNS if c != "order_id"]]
@@ -171,7 +171,7 @@ def order_lines(basket: DataFrame) -> DataFrame:
 
 def line_reject_log(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Raw line rows not kept, except exact copies of a kept row, with reasons."""
-    typed = lines.select("source", *_typed_line_cols())
+    typed = lines.select("source", *typed_line_columns())
     o = orders.select("order_id", F.lit(True).alias("_order_ok"))
     p = products.select("product_id", F.lit(True).alias("_product_ok"))
     flagged = typed.join(o, "order_id", "left").join(p, "product_id", "left")
