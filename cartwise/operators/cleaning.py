@@ -138,6 +138,22 @@ def typed_line_columns():
     ]
 
 
+def line_rank():
+    """Order of the rows of one (order, product): smaller cart position first,
+    then reordered false before true, packed in one long so the reduction is a
+    plain hash aggregate."""
+    return F.col("add_to_cart_order").cast("long") * F.lit(2) + F.col("reordered").cast("long")
+
+
+def line_from_rank(rank: str):
+    """add_to_cart_order and reordered back from :func:`line_rank`."""
+    r = F.col(rank)
+    return [
+        F.floor(r / F.lit(2)).cast("smallint").alias("add_to_cart_order"),
+        (F.pmod(r, F.lit(2)) == F.lit(1)).alias("reordered"),
+    ]
+
+
 def basket_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Valid lines, one per (order, product), with the order's attributes.
 
@@ -154,14 +170,8 @@ def basket_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Da
     valid = typed.join(products.select("product_id"), "product_id", "left_semi")
     with_order = valid.join(orders, "order_id")
     keys = ["order_id", "product_id", *[c for c in ORDER_COLUMNS if c != "order_id"]]
-    kept = with_order.groupBy(*keys).agg(
-        F.min(F.struct("add_to_cart_order", "reordered")).alias("_k")
-    )
-    return kept.select(
-        *keys,
-        F.col("_k.add_to_cart_order").alias("add_to_cart_order"),
-        F.col("_k.reordered").alias("reordered"),
-    )
+    kept = with_order.groupBy(*keys).agg(F.min(line_rank()).alias("_k"))
+    return kept.select(*keys, *line_from_rank("_k"))
 
 
 def order_lines(basket: DataFrame) -> DataFrame:
@@ -181,12 +191,10 @@ def line_reject_log(lines: DataFrame, orders: DataFrame, products: DataFrame) ->
         .otherwise(F.lit("unknown_product")).alias("reason"),
     )
     good = flagged.filter(F.col("_order_ok") & F.col("_product_ok"))
-    kept = good.groupBy("order_id", "product_id").agg(
-        F.min(F.struct("add_to_cart_order", "reordered")).alias("_k")
-    )
+    kept = good.groupBy("order_id", "product_id").agg(F.min(line_rank()).alias("_k"))
     dup = (
         good.join(kept, ["order_id", "product_id"])
-        .filter(F.struct("add_to_cart_order", "reordered") != F.col("_k"))
+        .filter(line_rank() != F.col("_k"))
         .select("source", "order_id", "product_id", "add_to_cart_order",
                 F.lit("duplicate_key").alias("reason"))
     )

@@ -1,0 +1,33 @@
+"""Partitioned JDBC read of a source table or query.
+
+Spark splits the read into ``num_partitions`` range queries on a numeric
+column, so a large source table is pulled in parallel rather than through one
+connection.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_jdbc(spark: SparkSession, url: str, table_or_query: str, *, user: str | None = None,
+              password: str | None = None, partition_column: str | None = None,
+              lower_bound: int | None = None, upper_bound: int | None = None,
+              num_partitions: int | None = None, fetch_size: int = 10000) -> DataFrame:
+    """Read ``table_or_query`` (a table name or ``(SELECT ...) AS t``) over JDBC."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table_or_query)
+    reader = reader.option("fetchsize", fetch_size)
+    if user is not None:
+        reader = reader.option("user", user)
+    if password is not None:
+        reader = reader.option("password", password)
+    if partition_column is not None:
+        if lower_bound is None or upper_bound is None or num_partitions is None:
+            raise ValueError("partition_column needs lower_bound, upper_bound and num_partitions")
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", lower_bound)
+            .option("upperBound", upper_bound)
+            .option("numPartitions", num_partitions)
+        )
+    return reader.load()
