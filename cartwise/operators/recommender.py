@@ -1,9 +1,11 @@
 """Recommender training table: snapshots, candidates, labels, features, sampling.
 
 A snapshot is one of a user's latest prior/train orders.  Its candidates are
-the products the user bought up to that order: the first purchase per (user,
-product) is reduced first, then joined to the user's snapshots on user_id
-with ``first_order <= snapshot``, so the join emits exactly the result rows.
+the products the user bought up to that order.  One reduction per (user,
+product) gives the first purchase and the set of order numbers bought; a
+join to the user's snapshots on user_id with ``first_order <= snapshot``
+emits exactly the result rows, and the next-order label is a lookup in that
+set, so no second join over the candidates is needed.
 Negatives are sampled per snapshot by a seeded hash with ``row_number() <=
 n``, which Spark plans as a window group limit (a partial top-n before the
 shuffle).
@@ -31,21 +33,35 @@ def recent_snapshots(orders: DataFrame, n_snapshots: int = 10) -> DataFrame:
     )
 
 
-def snapshot_candidates(snapshots: DataFrame, basket: DataFrame) -> DataFrame:
-    first = basket.filter(F.col("eval_set").isin(*HISTORY_SETS)).groupBy("user_id", "product_id").agg(
-        F.min("order_number").alias("_first")
+def user_products(basket: DataFrame) -> DataFrame:
+    """Per (user, product) with lines: first prior/train order number and all order numbers bought.
+
+    The set holds at most one entry per order of the user (order numbers are
+    smallints), so it is bounded.
+    """
+    return basket.groupBy("user_id", "product_id").agg(
+        F.min(F.when(F.col("eval_set").isin(*HISTORY_SETS), F.col("order_number"))).alias("_first"),
+        F.collect_set("order_number").alias("_bought"),
+    )
+
+
+def labelled_candidates(snapshots: DataFrame, basket: DataFrame) -> DataFrame:
+    """Candidates with label_next, from one reduction per (user, product) and one join on user.
+
+    label_next = 1 when the product is in the user's order numbered
+    snapshot + 1 (any eval set with lines).
+    """
+    up = user_products(basket).filter(F.col("_first").isNotNull())
+    j = snapshots.join(up, "user_id").filter(F.col("_first") <= F.col("snapshot_order_number"))
+    nxt = (F.col("snapshot_order_number") + F.lit(1)).cast("smallint")
+    return j.select(
+        "user_id", "snapshot_order_number", "product_id",
+        F.array_contains("_bought", nxt).cast("int").alias("label_next"),
     )
-    j = snapshots.join(first, "user_id").filter(F.col("_first") <= F.col("snapshot_order_number"))
-    return j.select("user_id", "snapshot_order_number", "product_id")
 
 
-def candidate_labels(candidates: DataFrame, basket: DataFrame) -> DataFrame:
-    bought = basket.select(
-        "user_id", "product_id", (F.col("order_number") - F.lit(1)).cast("smallint").alias("snapshot_order_number")
-    ).distinct().withColumn("label_next", F.lit(1))
-    j = candidates.join(bought, ["user_id", "product_id", "snapshot_order_number"], "left")
-    return j.select("user_id", "snapshot_order_number", "product_id",
-                    F.coalesce(F.col("label_next"), F.lit(0)).cast("int").alias("label_next"))
+def snapshot_candidates(snapshots: DataFrame, basket: DataFrame) -> DataFrame:
+    return labelled_candidates(snapshots, basket).drop("label_next")
 
 
 def user_feats(orders: DataFrame) -> DataFrame:

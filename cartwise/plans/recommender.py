@@ -10,8 +10,7 @@ from cartwise.plans.clean_sql import CLEAN_CTES, round2
 
 
 def _labels(b: BasketData) -> DataFrame:
-    cands = rc.snapshot_candidates(rc.recent_snapshots(b.orders), b.basket)
-    return rc.candidate_labels(cands, b.basket)
+    return rc.labelled_candidates(rc.recent_snapshots(b.orders), b.basket)
 
 
 def _sample(b: BasketData) -> DataFrame:
