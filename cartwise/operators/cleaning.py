@@ -64,13 +64,11 @@ def _typed_orders(df: DataFrame) -> DataFrame:
 def clean_orders(shop_orders: DataFrame) -> DataFrame:
     """Accepted orders, one row per order_id, gap parsed (half to even).
 
-    Re-sent copies of an order are equal rows; they collapse to one.  The
-    rows are hash-partitioned on order_id first, so the distinct is a hash
-    aggregate on that partitioning and the join to the lines on order_id
-    needs no second shuffle of orders.
+    Re-sent copies of an order are equal rows; they collapse to one with a
+    hash aggregate whose partial step runs before the shuffle.
     """
     ok = shop_orders.filter(eval_set_is_valid() & gap_is_valid("days_since_prior_order"))
-    return _typed_orders(ok).repartition("order_id").distinct()
+    return _typed_orders(ok).distinct()
 
 
 def order_reject_log(shop_orders: DataFrame) -> DataFrame:
@@ -165,17 +163,16 @@ def basket_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Da
     product) the smallest cart position is kept (ties: reordered false first).
 
     Plan: the product check is a semi join (broadcast when the product table
-    is small, else a skew-split sort-merge join).  Lines are then
-    hash-partitioned on order_id once; the per-(order, product) reduction and
-    the join to orders (also partitioned on order_id) both reuse that
-    partitioning, so the output stays keyed by order_id and per-order
-    aggregates downstream need no new shuffle.
+    is small, else a skew-split sort-merge join).  The per-(order, product)
+    reduction is a hash aggregate with a map-side partial step, so re-sent
+    copies collapse before any shuffle even if one group of copies is a large
+    share of the rows.  The reduced lines then join the orders on order_id
+    (broadcast when small, else sort-merge), and the output is keyed by
+    order_id for the per-order aggregates downstream.
     """
     typed = lines.select(*typed_line_columns())
     valid = typed.join(products.select("product_id"), "product_id", "left_semi")
-    kept = valid.repartition("order_id").groupBy("order_id", "product_id").agg(
-        F.min(line_rank()).alias("_k")
-    )
+    kept = valid.groupBy("order_id", "product_id").agg(F.min(line_rank()).alias("_k"))
     keys = ["order_id", "product_id", *[c for c in ORDER_COLUMNS if c != "order_id"]]
     return kept.join(orders, "order_id").select(*keys, *line_from_rank("_k"))
 
