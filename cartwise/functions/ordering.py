@@ -21,6 +21,11 @@ double) through a global range sort: rows are range-partitioned and sorted,
 numbered inside each partition, and shifted by the counts of the partitions
 before them.  The sorted frame is checkpointed so both passes see the same
 partitions.
+
+``exact_quantiles`` uses that numbering for interpolated quantiles per group:
+a group's k-th smallest value is the row numbered first(group) + k, so only
+the order statistics around each quantile are fetched, and no group's values
+meet in one task.
 """
 
 from __future__ import annotations
@@ -131,3 +136,29 @@ def sorted_row_number(df: DataFrame, order_by: Sequence[Column], name: str) -> D
     )
     out = sorted_df.withColumn("_pid", pid).join(F.broadcast(offsets), "_pid")
     return out.select(*df.columns, (F.col("_off") + local + F.lit(1)).alias(name))
+
+
+def exact_quantiles(values: DataFrame, keys: list[str], value: str, qs: Sequence[float]) -> DataFrame:
+    """Linearly interpolated quantiles of ``value`` per ``keys`` group, exactly.
+
+    Rows are numbered by a global range sort on (keys, value); a group's
+    k-th smallest value is the row numbered first(group) + k.  Only the two
+    order statistics around each quantile are joined back.
+    """
+    numbered = sorted_row_number(values.select(*keys, value), [F.col(k) for k in keys] + [F.col(value)], "_rn")
+    groups = numbered.groupBy(*keys).agg(F.min("_rn").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    wanted = groups.select(
+        *keys, "_first", "_n",
+        F.explode(F.array(*[F.lit(q) for q in qs])).alias("q"),
+    ).withColumn("_pos", F.col("q") * (F.col("_n") - F.lit(1)))
+    lo_k = F.floor("_pos").cast("long")
+    wanted = wanted.select(
+        *keys, "q", "_pos", lo_k.alias("_lo"),
+        (F.col("_first") + lo_k).alias("_lo_rn"),
+        (F.col("_first") + F.ceil("_pos").cast("long")).alias("_hi_rn"),
+    )
+    lo = numbered.select(F.col("_rn").alias("_lo_rn"), F.col(value).alias("_lo_v"))
+    hi = numbered.select(F.col("_rn").alias("_hi_rn"), F.col(value).alias("_hi_v"))
+    j = wanted.join(lo, "_lo_rn").join(hi, "_hi_rn")
+    interp = F.col("_lo_v") + (F.col("_pos") - F.col("_lo")) * (F.col("_hi_v") - F.col("_lo_v"))
+    return j.select(*keys, "q", interp.alias("quantile"))
