@@ -48,6 +48,17 @@ def wide_aisle_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.wide_aisle_orders(ops.order_stats(b.basket, b.products))
 
 
+def reorder_rate_by_cart_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of reordered lines at each cart position."""
+    return ops.reorder_rate_by_cart_position(BasketData.read(spark, data_dir).lines)
+
+
+def department_hourly_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's lines per day-of-week and hour and their share of its week."""
+    b = BasketData.read(spark, data_dir)
+    return ops.department_hourly_mix(b.basket, b.products, b.departments)
+
+
 ORDER_STATS_CTE = """,
 order_stats AS (
     SELECT b.order_id, any_value(b.user_id) AS user_id,
@@ -96,3 +107,22 @@ SELECT order_id, user_id, items_in_order, distinct_aisles_in_order, p95
 FROM order_stats, (SELECT quantile_cont(distinct_aisles_in_order, 0.95) AS p95 FROM order_stats)
 WHERE distinct_aisles_in_order > p95
 """
+
+REORDER_RATE_BY_CART_POSITION_SQL = CLEAN_CTES + """
+SELECT add_to_cart_order, count(*) AS lines,
+       count(*) FILTER (WHERE reordered) AS reordered_lines,
+       count(*) FILTER (WHERE reordered) / count(*) AS reorder_rate
+FROM clean_lines GROUP BY add_to_cart_order
+"""
+
+DEPARTMENT_HOURLY_MIX_SQL = CLEAN_CTES + """,
+cells AS (
+    SELECT p.department_id, b.order_dow, b.order_hour_of_day, count(*) AS lines
+    FROM basket b JOIN clean_products p USING (product_id)
+    GROUP BY 1, 2, 3
+)
+SELECT c.department_id, d.department, c.order_dow, c.order_hour_of_day, c.lines,
+       sum(c.lines) OVER (PARTITION BY c.department_id) AS department_lines,
+       c.lines / sum(c.lines) OVER (PARTITION BY c.department_id) AS share_of_department
+FROM cells c JOIN departments d ON d.department_id = c.department_id
+"""

@@ -10,6 +10,9 @@ CASES = [
     ("picking_staff_per_hour", plan.picking_staff_per_hour, plan.PICKING_STAFF_PER_HOUR_SQL),
     ("early_cart_products", plan.early_cart_products, plan.EARLY_CART_PRODUCTS_SQL),
     ("wide_aisle_orders", plan.wide_aisle_orders, plan.WIDE_AISLE_ORDERS_SQL),
+    ("reorder_rate_by_cart_position", plan.reorder_rate_by_cart_position,
+     plan.REORDER_RATE_BY_CART_POSITION_SQL),
+    ("department_hourly_mix", plan.department_hourly_mix, plan.DEPARTMENT_HOURLY_MIX_SQL),
 ]
 
 
@@ -37,3 +40,20 @@ def test_heatmap_types_and_order(spark, sf001):
 def test_pick_share_sums_to_one(spark, sf001):
     rows = plan.picking_staff_per_hour(spark, sf001).collect()
     assert abs(sum(r.pick_share for r in rows) - 1.0) < 1e-9
+
+
+def test_department_shares_sum_to_one(spark, sf001):
+    rows = plan.department_hourly_mix(spark, sf001).collect()
+    totals: dict[int, float] = {}
+    for r in rows:
+        totals[r.department_id] = totals.get(r.department_id, 0.0) + r.share_of_department
+        assert 0 <= r.order_dow <= 6 and 0 <= r.order_hour_of_day <= 23
+    assert totals and all(abs(t - 1.0) < 1e-9 for t in totals.values())
+
+
+def test_cart_position_lines_add_up_to_all_lines(spark, sf001):
+    from cartwise.plans.basket import BasketData
+
+    rows = plan.reorder_rate_by_cart_position(spark, sf001).collect()
+    assert sum(r.lines for r in rows) == BasketData.read(spark, sf001).lines.count()
+    assert all(0.0 <= r.reorder_rate <= 1.0 for r in rows)
