@@ -123,6 +123,9 @@ def sorted_row_number(df: DataFrame, order_by: Sequence[Column], name: str) -> D
     spark = df.sparkSession
     checkpoint_dir(spark)
     sorted_df = df.orderBy(*order_by).withColumn("_mid", F.monotonically_increasing_id())
+    # A checkpoint keeps its input's attribute ids; fresh aliases let callers
+    # join the result back to frames that share lineage with ``df``.
+    sorted_df = sorted_df.select(*[F.col(c).alias(c) for c in sorted_df.columns])
     sorted_df = sorted_df.checkpoint(eager=True)
     pid = F.shiftright(F.col("_mid"), 33)
     local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
