@@ -89,3 +89,22 @@ def test_stream_ingest_restart_equals_batch_table(spark, odd):
     rejects = spark.read.parquet(os.path.join(out, "line_rejects"))
     expected = load.line_reject_log(spark, odd)
     assert sorted(rejects.collect()) == sorted(expected.collect())
+
+
+def test_parametrised_sql_over_cleaned_views(spark, sf001):
+    from cartwise.plans import operations
+    from cartwise.plans.sql import run_sql
+
+    q = """
+        SELECT o.order_dow, count(DISTINCT o.order_id) AS orders_count
+        FROM orders o JOIN order_products l ON l.order_id = o.order_id
+        WHERE o.order_dow >= :first_day
+        GROUP BY o.order_dow
+    """
+    got = {r.order_dow: r.orders_count for r in run_sql(spark, sf001, q, {"first_day": 3}).collect()}
+    heat = operations.hourly_heatmap(spark, sf001).collect()
+    want: dict[int, int] = {}
+    for r in heat:
+        if r.order_dow >= 3:
+            want[r.order_dow] = want.get(r.order_dow, 0) + r.orders_count
+    assert got == want and got
