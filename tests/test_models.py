@@ -109,3 +109,11 @@ def test_forecast_error_backtest_and_importance(spark, sf001):
         assert math.isclose(g.importance.sum(), 1.0, rel_tol=1e-9)
         assert sorted(g["rank"]) == list(range(1, len(g) + 1))
     assert set(imp.model) == {"recommender", "churn", "ltv", "forecast"}
+
+
+def test_fit_refuses_missing_columns_and_empty_frames(spark):
+    df = spark.createDataFrame([(1, 0.5, 1)], "user_id long, x double, label int")
+    with pytest.raises(KeyError, match="missing"):
+        ml.fit(df, ["x", "y"], "label", "classifier", "user_id")
+    with pytest.raises(ValueError, match="no training rows"):
+        ml.fit(df.limit(0), ["x"], "label", "classifier", "user_id")
