@@ -148,3 +148,16 @@ def reengagement_gap_curve(orders: DataFrame) -> DataFrame:
         safe_div(at_least, "_all").alias("share_at_least"),
         "orders_exactly",
     )
+
+
+def order_gap_histogram(orders: DataFrame) -> DataFrame:
+    """Orders per gap in days since the user's previous order, and their share.
+
+    The shape of the whole customer base's cadence: peaks at 7 and 30 days
+    show weekly and monthly shoppers.  First orders (no previous order) form
+    the row with a null gap.  Gaps are smallints, so the result is small; the
+    count is a hash aggregate with a map-side partial step.
+    """
+    g = orders.groupBy("days_since_prior_order").agg(F.count(F.lit(1)).alias("orders"))
+    total = F.sum("orders").over(Window.partitionBy())
+    return g.select("days_since_prior_order", "orders", safe_div("orders", total).alias("share_of_orders"))

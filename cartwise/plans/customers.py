@@ -55,6 +55,11 @@ def reengagement_gap_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return cu.reengagement_gap_curve(BasketData.read(spark, data_dir).orders)
 
 
+def order_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per gap in days since the previous order (null: first orders)."""
+    return cu.order_gap_histogram(BasketData.read(spark, data_dir).orders)
+
+
 TIMELINE_CTE = """,
 timeline AS (
     SELECT o.*, CAST((SELECT sum(coalesce(x.days_since_prior_order, 0)) FROM clean_orders x
@@ -142,3 +147,9 @@ SELECT d.threshold_days,
        (SELECT count(*) FROM gaps WHERE g = d.threshold_days) AS orders_exactly
 FROM d
 """
+
+ORDER_GAP_HISTOGRAM_SQL = CLEAN_CTES + """
+SELECT days_since_prior_order, count(*) AS orders,
+       count(*) / (SELECT count(*) FROM clean_orders) AS share_of_orders
+FROM clean_orders GROUP BY days_since_prior_order
+"""

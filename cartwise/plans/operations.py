@@ -59,6 +59,11 @@ def department_hourly_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.department_hourly_mix(b.basket, b.products, b.departments)
 
 
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per basket size with share and cumulative share."""
+    return ops.basket_size_distribution(BasketData.read(spark, data_dir).lines)
+
+
 ORDER_STATS_CTE = """,
 order_stats AS (
     SELECT b.order_id, any_value(b.user_id) AS user_id,
@@ -126,3 +131,13 @@ SELECT c.department_id, d.department, c.order_dow, c.order_hour_of_day, c.lines,
        c.lines / sum(c.lines) OVER (PARTITION BY c.department_id) AS share_of_department
 FROM cells c JOIN departments d ON d.department_id = c.department_id
 """
+
+BASKET_SIZE_DISTRIBUTION_SQL = CLEAN_CTES + """,
+sizes AS (SELECT order_id, count(*) AS items_in_order FROM clean_lines GROUP BY order_id),
+hist AS (SELECT items_in_order, count(*) AS orders FROM sizes GROUP BY items_in_order)
+SELECT items_in_order, orders,
+       orders / (SELECT count(*) FROM sizes) AS share_of_orders,
+       (SELECT sum(h2.orders) FROM hist h2 WHERE h2.items_in_order <= h.items_in_order)
+           / (SELECT count(*) FROM sizes) AS cumulative_share
+FROM hist h
+"""

@@ -19,6 +19,7 @@ CASES = [
     ("retention_summary", cu.retention_summary, cu.RETENTION_SUMMARY_SQL),
     ("behaviour_segments", cu.behaviour_segments, cu.BEHAVIOUR_SEGMENTS_SQL),
     ("reengagement_gap_curve", cu.reengagement_gap_curve, cu.REENGAGEMENT_GAP_CURVE_SQL),
+    ("order_gap_histogram", cu.order_gap_histogram, cu.ORDER_GAP_HISTOGRAM_SQL),
     ("churn_order_items", ch.churn_order_items, ch.CHURN_ORDER_ITEMS_SQL),
     ("churn_labels", ch.churn_labels, ch.CHURN_LABELS_SQL),
     ("ltv_future_items", ch.ltv_future_items, ch.LTV_FUTURE_ITEMS_SQL),

@@ -13,6 +13,7 @@ CASES = [
     ("reorder_rate_by_cart_position", plan.reorder_rate_by_cart_position,
      plan.REORDER_RATE_BY_CART_POSITION_SQL),
     ("department_hourly_mix", plan.department_hourly_mix, plan.DEPARTMENT_HOURLY_MIX_SQL),
+    ("basket_size_distribution", plan.basket_size_distribution, plan.BASKET_SIZE_DISTRIBUTION_SQL),
 ]
 
 
@@ -57,3 +58,9 @@ def test_cart_position_lines_add_up_to_all_lines(spark, sf001):
     rows = plan.reorder_rate_by_cart_position(spark, sf001).collect()
     assert sum(r.lines for r in rows) == BasketData.read(spark, sf001).lines.count()
     assert all(0.0 <= r.reorder_rate <= 1.0 for r in rows)
+
+
+def test_basket_size_cumulative_share_ends_at_one(spark, sf001):
+    rows = sorted(plan.basket_size_distribution(spark, sf001).collect(), key=lambda r: r.items_in_order)
+    assert rows and abs(rows[-1].cumulative_share - 1.0) < 1e-12
+    assert all(a.cumulative_share < b.cumulative_share for a, b in zip(rows, rows[1:]))
