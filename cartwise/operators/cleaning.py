@@ -174,7 +174,7 @@ def basket_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Da
     valid = typed.join(products.select("product_id"), "product_id", "left_semi")
     kept = valid.groupBy("order_id", "product_id").agg(F.min(line_rank()).alias("_k"))
     keys = ["order_id", "product_id", *[c for c in ORDER_COLUMNS if c != "order_id"]]
-    return kept.join(orders, "order_id").select(*keys, *line_from_rank("_k"))
+    return kept.join(orders.hint("merge"), "order_id").select(*keys, *line_from_rank("_k"))
 
 
 def order_lines(basket: DataFrame) -> DataFrame:
@@ -218,9 +218,9 @@ def schema_validation_report(raw: dict[str, DataFrame]) -> DataFrame:
         keyed = df.select(*cols)
         distinct_keys = keyed.distinct().agg(F.count(F.lit(1)).alias("d"))
         rows = keyed.agg(F.count(F.lit(1)).alias("n"))
-        return rows.crossJoin(distinct_keys).select(
+        return rows.select(
             F.lit(table).alias("table_name"), F.lit("primary_key").alias("check"),
-            F.lit(",".join(cols)).alias("columns"), (F.col("n") - F.col("d")).alias("violations"),
+            F.lit(",".join(cols)).alias("columns"), (F.col("n") - distinct_keys.scalar()).alias("violations"),
         )
 
     parts.append(pk("departments", raw["departments"], ["department_id"]))

@@ -105,12 +105,17 @@ def retention_summary(metrics: DataFrame) -> DataFrame:
 
 def behaviour_segments(metrics: DataFrame) -> DataFrame:
     """Frequent / infrequent by median orders, big / small by median basket."""
-    med = metrics.agg(
-        F.median("total_orders").alias("_m_orders"),
-        F.median(F.col("avg_items_per_order").cast("double")).alias("_m_basket"),
-        F.sum("total_items").alias("_all_items"),
+    med = metrics.agg(F.struct(
+        F.median("total_orders").alias("orders"),
+        F.median(F.col("avg_items_per_order").cast("double")).alias("basket"),
+        F.sum("total_items").alias("items"),
+    )).scalar()
+    j = metrics.select(
+        "*",
+        med.getField("orders").alias("_m_orders"),
+        med.getField("basket").alias("_m_basket"),
+        med.getField("items").alias("_all_items"),
     )
-    j = metrics.crossJoin(F.broadcast(med))
     freq = F.when(F.col("total_orders") >= F.col("_m_orders"), F.lit("frequent")).otherwise(F.lit("infrequent"))
     size = F.when(F.col("avg_items_per_order").cast("double") >= F.col("_m_basket"), F.lit("big")).otherwise(F.lit("small"))
     g = j.groupBy(freq.alias("frequency"), size.alias("basket")).agg(

@@ -41,8 +41,9 @@ def _normalise(df: DataFrame, lo: str, hi: str) -> DataFrame:
 
 def picker_scores(lines: DataFrame, products: DataFrame, limit: int = 20000) -> DataFrame:
     cand = picker_candidates(lines, products, limit)
-    bounds = cand.agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"))
-    return _normalise(cand.crossJoin(F.broadcast(bounds)), "_lo", "_hi")
+    bounds = cand.agg(F.struct(F.min("score").alias("lo"), F.max("score").alias("hi"))).scalar()
+    with_bounds = cand.withColumn("_lo", bounds.getField("lo")).withColumn("_hi", bounds.getField("hi"))
+    return _normalise(with_bounds, "_lo", "_hi")
 
 
 def picker_scores_by_department(lines: DataFrame, products: DataFrame, limit: int = 20000) -> DataFrame:

@@ -101,8 +101,10 @@ def negative_sample(sample: DataFrame, n_neg: int = 3, seed: int = 42) -> DataFr
 
 
 def recommender_features(sampled: DataFrame) -> DataFrame:
-    bounds = sampled.agg(F.min("global_order_count").alias("_lo"), F.max("global_order_count").alias("_hi"))
-    j = sampled.crossJoin(F.broadcast(bounds))
+    bounds = sampled.agg(
+        F.struct(F.min("global_order_count").alias("lo"), F.max("global_order_count").alias("hi"))
+    ).scalar()
+    j = sampled.select("*", bounds.getField("lo").alias("_lo"), bounds.getField("hi").alias("_hi"))
     span = F.when(F.col("_hi") == F.col("_lo"), F.lit(1.0)).otherwise((F.col("_hi") - F.col("_lo")).cast("double"))
     pop = (F.col("global_order_count") - F.col("_lo")).cast("double") / span
     out = j.select(
