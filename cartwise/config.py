@@ -17,14 +17,25 @@ OUTPUT_DIR_KEY = "cartwise.output.dir"
 
 # Settings the jobs are designed for: AQE re-plans joins and coalesces
 # shuffle partitions at run time, and splits skewed sort-merge partitions.
+# Parquet expands several times when decoded, so the planner's size estimate
+# of a scan is scaled up before it decides whether a side is small enough to
+# broadcast.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.sources.fileCompressionFactor": "4.0",
     "spark.sql.session.timeZone": "UTC",
 }
 
 
+def apply_recommended_conf(spark: SparkSession) -> None:
+    """Set each recommended setting the session has not set itself."""
+    for key, value in RECOMMENDED_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; error if none is set."""
     jsc = spark.sparkContext._jsc.sc()
