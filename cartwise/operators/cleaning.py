@@ -167,8 +167,10 @@ def basket_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Da
     reduction is a hash aggregate with a map-side partial step, so re-sent
     copies collapse before any shuffle even if one group of copies is a large
     share of the rows.  The reduced lines then join the orders on order_id
-    (broadcast when small, else sort-merge), and the output is keyed by
-    order_id for the per-order aggregates downstream.
+    in a sort-merge join: orders grow with the lines, and a size estimate
+    taken from compressed files can otherwise lead adaptive execution to
+    broadcast the lines side.  The output is hash-partitioned on order_id,
+    which the per-order aggregates and the basket self join downstream reuse.
     """
     typed = lines.select(*typed_line_columns())
     valid = typed.join(products.select("product_id"), "product_id", "left_semi")
