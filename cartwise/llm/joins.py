@@ -20,3 +20,12 @@ def sized(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Stored copy of ``df``, marked for broadcast only if it has at most ``max_rows`` rows."""
     df = stored(df)
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def observed(judged: DataFrame, name: str) -> DataFrame:
+    """Report how many rows were judged and kept, as observed metrics ``name``.
+
+    A later filter on ``kept`` stays above this point, so costly expressions
+    are not evaluated a second time inside the filter.
+    """
+    return judged.observe(name, F.count("*").alias("documents"), F.count_if("kept").alias("kept"))

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.llm.joins import sized
+from cartwise.llm.joins import observed, sized
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -141,4 +141,4 @@ def judge_documents(
     )
     judged = counted.withColumns({"clean_text": clean, "base_failed": base_failed})
     left = F.length(F.translate("clean_text", SPACES, "")) >= min_left * F.col("word_chars")
-    return judged.withColumn("kept", ~F.col("base_failed") & left).drop("_host", "_frequent")
+    return observed(judged.withColumn("kept", ~F.col("base_failed") & left).drop("_host", "_frequent"), "quality rules")

@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.llm.joins import sized, stored
+from cartwise.llm.joins import observed, sized, stored
 from cartwise.llm.line_quality import SPACES, words_of
 
 EPSILON = 1e-4
@@ -128,4 +128,5 @@ def judge_quality(
     ).drop("_host", "_section")
     odds = F.col("evidence") + _logit(F.col("section_p")) - _logit(F.lit(overall))
     quality = 1 / (1 + F.exp(-odds))
-    return placed.withColumn("quality", quality).withColumn("kept", F.col("quality") >= min_quality)
+    judged = placed.withColumn("quality", quality).withColumn("kept", F.col("quality") >= min_quality)
+    return observed(judged, "document quality")
