@@ -59,12 +59,12 @@ def set_hash(grams: np.ndarray) -> int:
 
 
 def bitmap(grams: np.ndarray) -> bytes:
-    """Parity of the n-grams per hashed bit; as many bits as n-grams, to the next power of two.
+    """Parity of the n-grams per hashed bit; a bit for every one or two n-grams.
 
     Every differing bit of two bitmaps needs an n-gram that only one set has.
     """
     size = 64
-    while size < len(grams):
+    while 2 * size < len(grams):
         size *= 2
     counts = np.bincount((grams & np.uint64(size - 1)).astype(np.int64), minlength=size)
     return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
@@ -217,20 +217,26 @@ def join_tiles(tiles: DataFrame, rows: int, components: Callable[[pd.DataFrame],
     return tiles.groupBy(bucket).applyInPandas(compare, "node long, root long")
 
 
+def comparable(rows: DataFrame, key: str, percent: int) -> DataFrame:
+    """Rows whose key has other members, with the number of them as ``size``; a pair must be close in n."""
+    groups = rows.groupBy(F.col(key).alias("_key")).agg(
+        F.count("*").alias("size"), F.min("n").alias("_low"), F.max("n").alias("_high")
+    ).where((F.col("size") > 2) | (F.col("size") == 2) & (100 * F.col("_low") >= percent * F.col("_high")))
+    return rows.join(groups, F.col(key) == F.col("_key")).drop("_key", "_low", "_high")
+
+
 def candidate_clusters(classes: DataFrame, percent: int) -> DataFrame:
     """Columns node and root: classes that may link, directly or through others."""
     keyed = classes.select("node", "n", F.explode("prefix").alias("grp"))
-    keys = keyed.groupBy(F.col("grp").alias("_grp")).agg(
-        F.count("*").alias("size"), F.min("n").alias("low"), F.max("n").alias("high")
-    ).where((F.col("size") > 2) | (F.col("size") == 2) & (100 * F.col("low") >= percent * F.col("high")))
-    members = stored(keyed.join(keys, F.col("grp") == F.col("_grp")).select("grp", "size", "node", "n"))
+    dealt = tiled(comparable(keyed, "grp", percent), percent).select("tile", "node", "n")
+    members = stored(comparable(dealt, "tile", percent).select("tile", "node", "n"))
     bits = classes.select(F.col("node").alias("_node"), "bits")
-    tiles = tiled(members, percent).join(bits, F.col("node") == F.col("_node")).select("tile", "node", "n", "bits")
+    tiles = members.join(bits, F.col("node") == F.col("_node")).drop("_node")
 
     def by_bits(tile: pd.DataFrame) -> np.ndarray:
         return clusters(may_link(tile["n"].to_numpy(), tile["bits"].tolist(), percent))
 
-    return connected_components(join_tiles(tiles, 2 * members.count(), by_bits))
+    return connected_components(join_tiles(tiles, members.count(), by_bits))
 
 
 def exact_components(
