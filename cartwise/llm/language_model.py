@@ -16,7 +16,6 @@ segments, and scored in as many passes as it takes for each part of it to fit
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -30,8 +29,8 @@ from cartwise.llm.text import WordHasher, mix
 END = np.uint64(1)
 ADDED = 0.1
 PAIR_SHARE = 0.5
-MAX_WORDS = 2_000_000
-MAX_FILTER_BYTES = 256 << 20
+MAX_WORDS = 500_000
+MAX_FILTER_BYTES = 128 << 20
 SEGMENT_TOKENS = 4_000_000
 BITS_PER_ENTRY = 10
 PROBES = 6
@@ -56,11 +55,15 @@ def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[first], np.diff(np.append(first, len(values)))
 
 
-@dataclass
 class PairFilter:
-    """Bloom filter over (pair, level); ``segments`` has a bit array for each leading part of the hash."""
+    """Bloom filter over (pair, level), with a bit array for each leading part of the hash."""
 
-    segments: list[np.ndarray]
+    def __init__(self, segments: list[np.ndarray]):
+        sizes = np.array([len(bits) for bits in segments])
+        self.sizes = np.maximum(sizes * 8, 1).astype(np.uint64)
+        self.offsets = (np.cumsum(sizes) - sizes).astype(np.uint64) * np.uint64(8)
+        self.bits = np.concatenate(segments)
+        self.present = sizes > 0
 
     @staticmethod
     def segment_of(pairs: np.ndarray, n_segments: int) -> np.ndarray:
@@ -83,17 +86,10 @@ class PairFilter:
         for probe in range(PROBES):
             yield start + np.uint64(probe) * step
 
-    def __post_init__(self) -> None:
-        sizes = np.array([len(bits) for bits in self.segments])
-        self.sizes = np.maximum(sizes * 8, 1).astype(np.uint64)
-        self.offsets = (np.cumsum(sizes) - sizes).astype(np.uint64) * np.uint64(8)
-        self.bits = np.concatenate(self.segments)
-        self.present = sizes > 0
-
     def levels(self, pairs: np.ndarray) -> np.ndarray:
         """Highest stored level of each pair, 0 for pairs that are not stored."""
         result = np.zeros(len(pairs), np.int64)
-        segment = self.segment_of(pairs, len(self.segments))
+        segment = self.segment_of(pairs, len(self.present))
         left = np.flatnonzero(self.present[segment])
         level = 0
         while len(left):
@@ -126,11 +122,11 @@ def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
 
 def frequent_words(counts: DataFrame, max_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes and counts of all words above a count that at most ``max_words`` words reach."""
-    by_count = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toPandas()
+    by_count = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toArrow().to_pandas()
     fitting = by_count["n"][by_count["words"].cumsum() <= max_words]
     least = int(fitting.min()) if len(fitting) else 1 << 62
-    table = counts.where(F.col("n") >= least).toPandas()
-    words, times = table["word"].to_numpy(np.int64).view(np.uint64), table["n"].to_numpy(np.int64)
+    table = counts.where(F.col("n") >= least).toArrow()
+    words, times = table["word"].to_numpy().view(np.uint64), table["n"].to_numpy()
     order = np.argsort(words)
     return words[order], times[order]
 

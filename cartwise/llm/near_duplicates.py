@@ -91,8 +91,8 @@ def common_shingles(docs: DataFrame, text_col: str, words: int) -> np.ndarray:
 
     counted = docs.select(F.col(text_col).cast("string")).mapInArrow(count, "gram long, n long")
     common = counted.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON_DOCS)
-    top = common.orderBy(F.desc("n"), "gram").limit(MAX_COMMON).toPandas()
-    return np.sort(top["gram"].to_numpy(np.int64).view(np.uint64))
+    top = common.orderBy(F.desc("n"), "gram").limit(MAX_COMMON).toArrow()
+    return np.sort(top["gram"].to_numpy().view(np.uint64))
 
 
 def signatures(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:

@@ -132,7 +132,7 @@ def train(
     features = F.pandas_udf(lambda texts: pd.Series([text_features(text) for text in texts]), "array<int>")
     sample = marked.withColumn("unlabelled", chosen(max_unlabelled / n_docs, 2)).where(
         "toxic = 1 or unlabelled"
-    ).select("toxic", "unlabelled", features("text").alias("features")).toPandas()
+    ).select("toxic", "unlabelled", features("text").alias("features")).toArrow().to_pandas()
     return fit(
         list(sample.features[sample.toxic == 1]), list(sample.features[sample.unlabelled.fillna(False)]),
         n_toxic / n_labels,
