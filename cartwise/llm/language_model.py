@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.llm.joins import stored
-from cartwise.llm.text import WordHasher, mix
+from cartwise.llm.text import WordHasher, mix, small_batches
 
 END = np.uint64(1)
 ADDED = 0.1
@@ -216,7 +216,7 @@ def score_texts(
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hasher = WordHasher()
             known_words, known_counts = table.value
-            for batch in batches:
+            for batch in small_batches(batches, 2):
                 words, bounds = tokens(batch.column(2), hasher)
                 distinct, place = np.unique(words, return_inverse=True)
                 found = np.minimum(np.searchsorted(known_words, distinct), max(len(known_words) - 1, 0))

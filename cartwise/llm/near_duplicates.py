@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cartwise.llm.components import connected_components
 from cartwise.llm.joins import sized, stored
-from cartwise.llm.text import WordHasher, gram_hashes, mix
+from cartwise.llm.text import WordHasher, gram_hashes, mix, small_batches
 
 WORDS = 5
 PERCENT = 80
@@ -101,7 +101,7 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, words: int, percent:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, common = WordHasher(), shared.value
-        for batch in batches:
+        for batch in small_batches(batches, 2):
             sets = shingle_sets(batch.column(2), hasher, words)
             prefixes = []
             for grams in sets:
@@ -254,7 +254,7 @@ def exact_components(
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in batches:
+        for batch in small_batches(batches, 3):
             sets = shingle_sets(batch.column(3), hasher, words)
             yield pa.RecordBatch.from_arrays([
                 *batch.columns[:3], pa.array([len(grams) for grams in sets], pa.int64()),

@@ -6,6 +6,8 @@ lower-cased and ASCII separators replaced without touching other letters.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -51,6 +53,18 @@ def gram_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
     return grams
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], text: int, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches with about ``max_bytes`` in column number ``text``, to bound a worker's memory."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     """base**0, base**1, ... modulo 2**64."""
     powers = np.full(count, base, np.uint64)
