@@ -9,37 +9,72 @@ of the shrinkage is estimated from how much the group means really differ.
 
 from __future__ import annotations
 
+import functools
+import math
+import operator
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.llm.joins import observed, sized, stored
-from cartwise.llm.line_quality import SPACES, words_of
+from cartwise.llm.text import SPACES, WordHasher
 
 EPSILON = 1e-4
 
-
-def text_shares(text: Column) -> dict[str, Column]:
-    """Shares of a text's characters or words that tell prose from junk; 0 for empty texts."""
-    text = F.coalesce(text, F.lit(""))
-    size = F.greatest(F.length(text), F.lit(1))
-
-    def share(characters: str) -> Column:
-        return (F.length(text) - F.length(F.translate(text, characters, ""))) / size
-
-    words = words_of(F.lower(text))
-    return {
-        "upper": F.length(F.regexp_replace(text, r"\P{Lu}+", "")) / size,
-        "symbols": share("#*$%&<>=~^_\\@{}[]"),
-        "bars": share("|"),
-        "shouts": share("!?"),
-        "stops": share(".,;:"),
-        "digits": share("0123456789"),
-        "spaces": share(SPACES),
-        "distinct": F.size(F.array_distinct(words)) / F.greatest(F.size(words), F.lit(1)),
-        "length": F.log10(size.cast("double")) / 5,
-    }
+# Characters whose shares of a text tell prose from junk.
+KINDS = {
+    "upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "symbols": b"#*$%&<>=~^_\\@{}[]",
+    "bars": b"|",
+    "shouts": b"!?",
+    "stops": b".,;:",
+    "digits": b"0123456789",
+    "spaces": SPACES,
+}
+SHARES = [*KINDS, "distinct", "length"]
+N_KINDS = len(KINDS) + 2
+# Kind 0: later bytes of a character; 1: other characters; then the kinds above.
+BYTE_KIND = np.array([
+    0 if 128 <= byte < 192 else next((i for i, kind in enumerate(KINDS.values(), 2) if byte in kind), 1)
+    for byte in range(256)
+])
+
+
+def text_shares(texts: pa.Array, hasher: WordHasher) -> np.ndarray:
+    """For each text the values named in ``SHARES``; null and empty texts have only zeros."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]] if len(texts) else np.empty(0, np.uint8)
+    rows = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    counts = np.bincount(rows * N_KINDS + BYTE_KIND[data], minlength=len(texts) * N_KINDS).reshape(-1, N_KINDS)
+    size = counts[:, 1:].sum(axis=1)
+    hashes, bounds = hasher.hash(texts)
+    distinct = np.array([len(set(hashes[a:b].tolist())) for a, b in zip(bounds, bounds[1:])], float)
+    return np.column_stack([
+        counts[:, 2:] / np.maximum(size, 1)[:, None],
+        distinct / np.maximum(np.diff(bounds), 1),
+        np.log10(np.maximum(size, 1)) / 5,
+    ])
+
+
+def with_shares(docs: DataFrame, text_col: str) -> DataFrame:
+    """Add ``_shares``, the array of text shares."""
+
+    @F.pandas_udf("array<double>")
+    def shares(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        hasher = WordHasher()
+        for texts in batches:
+            parts = [texts.iloc[i:i + 1000] for i in range(0, len(texts), 1000)]
+            yield pd.Series([row for part in parts for row in text_shares(pa.array(part, pa.string()), hasher)])
+
+    return docs.withColumn("_shares", shares(F.col(text_col).cast("string")))
 
 
 def _logit(p: Column) -> Column:
@@ -47,30 +82,30 @@ def _logit(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def document_evidence(docs: DataFrame, labels: DataFrame) -> tuple[Column, float]:
-    """Log odds of good quality from the text alone, and the share of good labels.
+def fit_evidence(examples: DataFrame, labels: DataFrame) -> list[float]:
+    """Intercept and weights for the log odds of good quality, from text shares alone.
 
-    Learned from documents (doc_id, text) and labels (doc_id, quality); null
+    ``examples`` has doc_id and _shares, ``labels`` doc_id and quality.  Null
     labels are left out, of repeated ones the lowest counts.  If the labels are
-    missing or all alike, the evidence is the same for every text.
+    missing or all alike, every text gets the same evidence.
     """
-    known = sized(labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
+    known = labels.where("doc_id is not null and quality is not null").groupBy(F.col("doc_id").alias("_id")).agg(
         F.min("quality").cast("double").alias("label")
-    ), 1_000_000)
-    shares = text_shares(F.col("text"))
-    examples = stored(docs.select("doc_id", "text").join(known, "doc_id").select(
-        "label", *[share.alias(name) for name, share in shares.items()]
+    )
+    examples = stored(examples.join(known, F.col("doc_id") == F.col("_id")).select(
+        "label", array_to_vector("_shares").alias("features")
     ))
     n, good = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
-    prior = (good + 1) / (n + 2)
     if good in (0, n):
-        return _logit(F.lit(prior)), prior
-    vectors = VectorAssembler(inputCols=list(shares), outputCol="features").transform(examples)
-    model = LogisticRegression(regParam=1e-4, maxIter=50).fit(vectors)
-    evidence = F.lit(float(model.intercept))
-    for weight, share in zip(model.coefficients, shares.values()):
-        evidence = evidence + F.lit(float(weight)) * share
-    return evidence, prior
+        return [math.log((good + 1) / (n - good + 1))] + [0.0] * len(SHARES)
+    model = LogisticRegression(regParam=1e-4, maxIter=50).fit(examples)
+    return [float(model.intercept), *map(float, model.coefficients)]
+
+
+def evidence_of(weights: list[float]) -> Column:
+    """Log odds of good quality for ``_shares``."""
+    terms = [F.lit(weight) * F.get("_shares", F.lit(i)) for i, weight in enumerate(weights[1:])]
+    return functools.reduce(operator.add, terms, F.lit(weights[0]))
 
 
 def _strength(groups: DataFrame, mean: Column, parent: Column) -> float:
@@ -114,12 +149,12 @@ def judge_quality(
     posterior lies from the global mean.  Null hosts and sections form groups
     of their own; null and empty texts are judged by their length of 0.
     """
-    evidence, _ = document_evidence(docs, labels)
-    own = docs.withColumn("evidence", evidence)
-    p = 1 / (1 + F.exp(-F.col("evidence")))
-    posteriors, overall = site_posteriors(own.select(
-        F.col(host_col).alias("host"), F.col(section_col).alias("section"), p.alias("p")
+    described = stored(with_shares(docs, "text").select(
+        "doc_id", F.col(host_col).alias("host"), F.col(section_col).alias("section"), "_shares"
     ))
+    evidence = evidence_of(fit_evidence(described, labels))
+    posteriors, overall = site_posteriors(described.select("host", "section", (1 / (1 + F.exp(-evidence))).alias("p")))
+    own = with_shares(docs, "text").withColumn("evidence", evidence).drop("_shares")
     sites = sized(posteriors.select(
         F.col("host").alias("_host"), F.col("section").alias("_section"), "host_p", "section_p"
     ))
