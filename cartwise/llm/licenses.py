@@ -98,12 +98,19 @@ def notice_spans(
     ``docs`` has the columns _id, _text (a hash of the text) and _words.
     Repeated rows of one document give each span once.
     """
+    grams = notice_grams(docs, notices, gram)
+    known = F.array(*[F.lit(row.hash) for row in grams.select("hash").distinct().collect()])
     hashes = F.transform(
         F.sequence(F.lit(0), F.size("_words") - gram),
         lambda i: F.xxhash64(*[F.get(F.col("_words"), i + k) for k in range(gram)]),
     )
-    rolled = docs.where(F.size("_words") >= gram).select("_id", "_text", "_words", F.posexplode(hashes).alias("at", "hash"))
-    votes = rolled.join(F.broadcast(notice_grams(docs, notices, gram)), "hash").where(
+    # Texts without any known hash end here.  The outer explode keeps the
+    # optimizer from hashing all words again in a filter below it.
+    some = F.get(F.transform(F.array(hashes), lambda h: F.when(F.arrays_overlap(h, known), h)), F.lit(0))
+    rolled = docs.select(
+        "_id", "_text", "_words", F.posexplode_outer(F.when(F.size("_words") >= gram, some)).alias("at", "hash")
+    )
+    votes = rolled.join(F.broadcast(grams), "hash").where(
         F.array_join(F.slice("_words", F.col("at") + 1, gram), " ") == F.col("gram")
     )
     document = ["_id", "_text", "notice", "label", "size"]

@@ -17,6 +17,7 @@ from cartwise.llm.joins import observed, sized
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BROADCAST_HOSTS = 10_000
 
 MAX_SHARE = 0.005
@@ -70,7 +71,7 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     equal an earlier line.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, SPACES, "")) > 0)
+    lines = F.filter(F.split(text, "\n"), lambda line: F.rlike(line, F.lit(f"[^{SPACES}]")))
     return docs.withColumns({"_words": words_of(text), "_lines": lines}).withColumns({
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.translate(text, SPACES, "")).cast("long"),
@@ -81,8 +82,8 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def line_hashes(text: Column) -> Column:
-    """Hash of each line, ignoring case, digits, punctuation and spacing; 0 for blank lines."""
-    bare = F.translate(F.lower(F.coalesce(text, F.lit(""))), SPACES.replace("\n", "") + "0123456789.,;:!?\"'()-", "")
+    """Hash of each line, ignoring A-Z case, digits, punctuation and spacing; 0 for blank lines."""
+    bare = F.translate(text, UPPER + SPACES.replace("\n", "") + "0123456789.,;:!?\"'()-", LOWER)
     return F.transform(F.split(bare, "\n"), lambda line: F.when(line == "", F.lit(0)).otherwise(F.xxhash64(line)))
 
 
@@ -94,21 +95,19 @@ def frequent_lines(
 
     A line is boilerplate when it occurs in more than ``max_share`` of its
     host's documents and in documents of at least ``min_shapes`` shapes.  A
-    shape is the number of lines and, in steps of 32, of characters: exact and
-    near copies of one page share it, so copying a page does not turn its text
-    into boilerplate.  The share bounds a host's list by its mean number of
-    lines per document over ``max_share``.
+    shape is one of 64 numbers made from the count of lines and, in steps of
+    32, of characters: exact and near copies of one page share it, so copying
+    a page does not turn its text into boilerplate.  The share bounds a host's
+    list by its mean number of lines per document over ``max_share``.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    hosts = docs.select(F.col(host_col).alias("host"), text.alias("text"))
-    lines = hosts.select(
-        "host",
-        F.xxhash64(F.size(F.split("text", "\n")), F.floor(F.length("text") / 32)).alias("shape"),
-        F.explode(F.array_distinct(line_hashes(F.col("text")))).alias("line"),
-    ).where("line <> 0")
-    counts = lines.groupBy("host", "line", "shape").agg(F.count("*").alias("n")).groupBy("host", "line").agg(
-        F.sum("n").alias("n_docs"), F.count("*").alias("n_shapes")
-    ).where(F.col("n_shapes") >= min_shapes)
+    # The outer explode keeps the optimizer from hashing all lines again in a filter below it.
+    lines = docs.select(F.col(host_col).alias("host"), F.length(text).alias("size"), line_hashes(text).alias("hashes"))
+    shape = F.pmod(F.xxhash64(F.size("hashes"), F.floor(F.col("size") / 32)), F.lit(64)).cast("int")
+    lines = lines.select("host", shape.alias("shape"), F.explode_outer(F.array_distinct("hashes")).alias("line"))
+    counts = lines.where("line <> 0").groupBy("host", "line").agg(
+        F.count("*").alias("n_docs"), F.bit_or(F.expr("shiftleft(1L, shape)")).alias("shapes")
+    ).where(F.bit_count("shapes") >= min_shapes)
     sizes = docs.groupBy(F.col(host_col).alias("_host")).agg(F.count("*").alias("_size"))
     return counts.join(sizes, F.col("host").eqNullSafe(F.col("_host"))).where(
         F.col("n_docs") > F.col("_size") * max_share
@@ -129,16 +128,18 @@ def judge_documents(
     """
     frequent = frequent_lines(docs, host_col=host_col, text_col=text_col, **limits)
     frequent = sized(frequent.select(F.col("host").alias("_host"), F.col("lines").alias("_frequent")), BROADCAST_HOSTS)
-    counted = text_counts(docs, text_col).join(frequent, F.col(host_col).eqNullSafe(F.col("_host")), "left")
     text = F.coalesce(F.col(text_col), F.lit(""))
+    counted = text_counts(docs, text_col).withColumn("_hashes", line_hashes(text)).join(
+        frequent, F.col(host_col).eqNullSafe(F.col("_host")), "left"
+    ).withColumn("_found", F.coalesce(F.arrays_overlap("_hashes", "_frequent"), F.lit(False)))
     rare = F.filter(
-        F.arrays_zip(F.split(text, "\n").alias("line"), line_hashes(text).alias("h")),
+        F.arrays_zip(F.split(text, "\n").alias("line"), F.col("_hashes").alias("h")),
         lambda pair: ~F.array_contains(F.col("_frequent"), pair["h"]),
     )
-    clean = F.when(F.col("_frequent").isNull(), text).otherwise(F.array_join(rare["line"], "\n"))
+    clean = F.when(F.col("_found"), F.array_join(rare["line"], "\n")).otherwise(text)
     base_failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     )
     judged = counted.withColumns({"clean_text": clean, "base_failed": base_failed})
-    left = F.length(F.translate("clean_text", SPACES, "")) >= min_left * F.col("word_chars")
-    return observed(judged.withColumn("kept", ~F.col("base_failed") & left).drop("_host", "_frequent"), "quality rules")
+    left = ~F.col("_found") | (F.length(F.translate("clean_text", SPACES, "")) >= min_left * F.col("word_chars"))
+    return observed(judged.withColumn("kept", ~F.col("base_failed") & left).drop("_host", "_frequent", "_hashes", "_found"), "quality rules")
