@@ -28,7 +28,7 @@ from cartwise.llm.text import WordHasher, mix, small_batches
 
 END = np.uint64(1)
 ADDED = 0.1
-PAIR_SHARE = 0.5
+PAIR_SHARE = 0.3
 MAX_WORDS = 500_000
 MAX_FILTER_BYTES = 128 << 20
 SEGMENT_TOKENS = 4_000_000
@@ -72,7 +72,7 @@ class PairFilter:
     @staticmethod
     def build_segment(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
         levels = np.floor(np.log2(counts)).astype(np.int64)
-        size = max(64, int(levels.sum()) * BITS_PER_ENTRY)
+        size = 8 * max(8, -(-int(levels.sum()) * BITS_PER_ENTRY // 8))
         bits = np.zeros(size, bool)
         for level in range(1, levels.max(initial=0) + 1):
             for place in PairFilter.places(pairs[levels >= level], level):
