@@ -9,7 +9,9 @@ fresh scratch folder of its own.
 
 from __future__ import annotations
 
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -67,3 +69,13 @@ def output_root(spark: SparkSession) -> str:
 
 def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
+
+
+def export_name(data_dir: str) -> str:
+    """Folder name for results of one export."""
+    return re.sub(r"[^A-Za-z0-9_.-]+", "_", data_dir.strip("/"))
+
+
+def run_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """New folder for one run over one export, so that earlier results stay readable."""
+    return output_path(spark, name, export_name(data_dir), uuid.uuid4().hex)

@@ -84,24 +84,26 @@ def split_by_product(features: DataFrame, sample_size: int = 2000, seed: int = 4
 def aisle_smoothed_forecast(features: DataFrame, products: DataFrame, prior_weight: float = 3.0) -> DataFrame:
     """Next-window demand per SKU shrunk toward its aisle's mean per window.
 
-    sku_forecast is the SKU's rolling mean of the last three windows; the
+    sku_forecast is the SKU's mean over the last three windows that it has
+    been on sale, the current one included; the
     aisle forecast is the mean of that over the aisle's SKUs in the same
     window.  With n = windows of history seen so far (at most 3), the
     smoothed forecast is (n * sku + k * aisle) / (n + k) for prior weight k,
     so young series lean on their aisle and mature ones on themselves.
     """
     j = features.join(products.select("product_id", "aisle_id"), "product_id")
+    first = Window.partitionBy("product_id").orderBy("window_id")
+    j = j.withColumn("_recent", F.avg("units_sold").over(first.rowsBetween(-2, 0)))
     aisle = j.groupBy("aisle_id", "window_id").agg(
-        F.avg("rolling_mean_3").alias("aisle_forecast"), F.count(F.lit(1)).alias("aisle_skus")
+        F.avg("_recent").alias("aisle_forecast"), F.count(F.lit(1)).alias("aisle_skus")
     )
-    first = Window.partitionBy("product_id").orderBy("window_id")
     seen = F.least(F.row_number().over(first), F.lit(3)).cast("double")
     out = j.join(aisle, ["aisle_id", "window_id"]).withColumn("_n", seen)
     k = F.lit(float(prior_weight))
-    smoothed = (F.col("_n") * F.col("rolling_mean_3") + k * F.col("aisle_forecast")) / (F.col("_n") + k)
+    smoothed = (F.col("_n") * F.col("_recent") + k * F.col("aisle_forecast")) / (F.col("_n") + k)
     return out.select(
         "product_id", "aisle_id", "window_id", "units_sold",
-        F.col("rolling_mean_3").alias("sku_forecast"),
+        F.col("_recent").alias("sku_forecast"),
         "aisle_forecast", "aisle_skus",
         smoothed.alias("smoothed_forecast"),
         F.col("lead_1").alias("actual_next"),

@@ -12,14 +12,13 @@ written to ``<output>/work/<name>`` before fitting.
 from __future__ import annotations
 
 import math
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window
 
-from cartwise.config import output_path
+from cartwise.config import export_name, output_path
 from cartwise.operators import churn as ch
 from cartwise.operators import forecast as fc
 from cartwise.operators import models as ml
@@ -33,16 +32,12 @@ FORECAST_FEATURES = fc.FEATURE_COLUMNS
 REC_ID = ["user_id", "snapshot_order_number", "product_id"]
 
 
-def _tag(data_dir: str) -> str:
-    return re.sub(r"[^A-Za-z0-9_.-]+", "_", data_dir.strip("/"))
-
-
 def _model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    return output_path(spark, "models", _tag(data_dir), name)
+    return output_path(spark, "models", export_name(data_dir), name)
 
 
 def _work(spark: SparkSession, data_dir: str, name: str) -> str:
-    return output_path(spark, "work", _tag(data_dir), name)
+    return output_path(spark, "work", export_name(data_dir), name)
 
 
 def _recommender_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,14 +64,14 @@ def recommender_topk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the saved recommender and score every row; top 10 per snapshot ranked."""
+    """Score the export's current feature rows with the saved recommender; top 10 per snapshot ranked."""
     path = _model_dir(spark, data_dir, "recommender")
     try:
         model = ml.load(path)
     except Exception:
         train_recommender(spark, data_dir)
         model = ml.load(path)
-    data = spark.read.parquet(_work(spark, data_dir, "recommender"))
+    data = features_frame(BasketData.read(spark, data_dir))
     scored = ml.probability(model, data, "score")
     rank = F.row_number().over(Window.partitionBy("user_id", "snapshot_order_number")
                                .orderBy(F.col("score").desc(), "product_id"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.config import output_path
+from cartwise.config import run_path
 from cartwise.operators import customers as cu
 from cartwise.operators import reorder as ro
 from cartwise.plans.basket import BasketData
@@ -38,7 +38,7 @@ def write_training_rows(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
 
 def reorder_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """History features and next-order label per bought line, written as one table."""
-    return write_training_rows(spark, data_dir, output_path(spark, "reorder_training_rows"))
+    return write_training_rows(spark, data_dir, run_path(spark, data_dir, "reorder_training_rows"))
 
 
 def reorder_rows_sample(spark: SparkSession, data_dir: str, max_rows: int = 200000, seed: int = 42) -> DataFrame:

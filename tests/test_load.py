@@ -4,7 +4,7 @@ import tempfile
 
 import pytest
 
-from cartwise.plans import load
+from cartwise.plans import load, reorder
 from cartwise.plans.basket import BasketData
 from cartwise.streaming.ingest import compact, run_ingest
 from tests.compare import assert_same_rows
@@ -108,3 +108,20 @@ def test_parametrised_sql_over_cleaned_views(spark, sf001):
         if r.order_dow >= 3:
             want[r.order_dow] = want.get(r.order_dow, 0) + r.orders_count
     assert got == want and got
+
+
+def test_stream_reads_tables_stored_as_folders(spark, odd, tmp_path):
+    b = BasketData.read(spark, odd)
+    for name in ("order_products_prior", "order_products_train"):
+        spark.read.parquet(os.path.join(odd, f"{name}.parquet")).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    run_ingest(spark, str(tmp_path), b.orders, b.products, str(tmp_path / "out"))
+    found = compact(spark, str(tmp_path / "out"))
+    assert found.count() == b.lines.count()
+    assert found.exceptAll(b.lines.select(found.columns)).isEmpty()
+
+
+def test_a_second_export_leaves_the_first_result_readable(spark, odd, sf001):
+    first = reorder.reorder_training_rows(spark, odd)
+    rows = first.count()
+    reorder.reorder_training_rows(spark, sf001)
+    assert first.count() == rows

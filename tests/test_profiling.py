@@ -6,6 +6,7 @@ import pandas as pd
 
 from cartwise.operators import profiling as pf
 from cartwise.plans import profiling as plan
+from cartwise.sources import csv_folder
 
 # Made-up CSV content for the test: numbers in several notations, blanks,
 # missing-value markers, a quoted line break and an empty file.
@@ -109,3 +110,21 @@ def test_column_quantiles_rank_error(spark, sf001):
         assert r.n == n
         assert (vals <= r.value).sum() >= (r.q - 0.01) * n
         assert (vals >= r.value).sum() >= (1 - r.q - 0.01) * n
+
+
+def test_doubled_quotes_and_line_breaks_survive(spark, tmp_path):
+    (tmp_path / "q.csv").write_text('a,b,c\n1,"say ""hi"", ok",3\n2,"two\nlines",4\n')
+    frame = csv_folder.read_text_csv(spark, str(tmp_path / "q.csv"))
+    rows = [tuple(r) for r in frame.orderBy("a").collect()]
+    assert rows == [("1", 'say "hi", ok', "3"), ("2", "two\nlines", "4")]
+    csv_folder.write_text_csv(frame, str(tmp_path / "again.csv"))
+    again = csv_folder.read_text_csv(spark, str(tmp_path / "again.csv"))
+    assert [tuple(r) for r in again.orderBy("a").collect()] == rows
+
+
+def test_sample_does_not_depend_on_where_the_table_lies(spark, sf001, tmp_path):
+    table = spark.read.parquet(os.path.join(sf001, "shop_orders.parquet"))
+    table.repartition(5).write.parquet(str(tmp_path / "copy"))
+    copy = spark.read.parquet(str(tmp_path / "copy"))
+    key = lambda row: tuple(map(str, row))
+    assert sorted(pf.sample_rows(table, 200).collect(), key=key) == sorted(pf.sample_rows(copy, 200).collect(), key=key)
