@@ -11,6 +11,7 @@ of demand and residual capacity.
 
 from __future__ import annotations
 
+import array
 import functools
 import re
 import zlib
@@ -20,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,6 +31,8 @@ from cartwise.config import checkpoint_dir
 END_OF_DOCUMENT = 0
 GROUP_PIECES = 20_000
 SPACE_RUN = re.compile(r"\s\s")
+# How the byte-level tokenizer splits text before merging.
+WORD_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @dataclass(frozen=True)
@@ -42,6 +46,16 @@ class Capacity:
     rule: str = "norm"
 
 
+def byte_level_encoding(tokenizer: Tokenizer) -> tiktoken.Encoding:
+    """The same byte-level vocabulary for tiktoken, which is faster on single words."""
+    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b]
+    hidden = [b for b in range(256) if b not in shown]
+    byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    special = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
+    ranks = {bytes(map(byte_of.get, t)): i for t, i in tokenizer.get_vocab().items() if t not in special}
+    return tiktoken.Encoding("words", pat_str=WORD_PARTS, mergeable_ranks=ranks, special_tokens={})
+
+
 class TokenBytes(dict):
     """Little-endian 32-bit token ids of a text, remembered per word.
 
@@ -50,15 +64,16 @@ class TokenBytes(dict):
     the space before it.  Other texts are tokenized whole.
     """
 
-    def __init__(self, tokenizer_file: str, limit: int = 400_000):
+    def __init__(self, tokenizer_file: str, limit: int = 1_000_000):
         super().__init__()
         self.limit = limit
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.words = byte_level_encoding(self.tokenizer)
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        ids = self[chunk] = self.encode_whole(chunk)
+        ids = self[chunk] = array.array("I", self.words.encode_ordinary(chunk)).tobytes()
         return ids
 
     def encode_whole(self, text: str) -> bytes:
@@ -67,7 +82,7 @@ class TokenBytes(dict):
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if SPACE_RUN.search(text):
+        if SPACE_RUN.search(text) or "<|" in text:
             return self.encode_whole(text)
         first, *rest = text.split(" ")
         return self[first] + b"".join([self[" " + word] for word in rest])
