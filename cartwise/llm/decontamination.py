@@ -8,19 +8,22 @@ table of the benchmark's vocabulary, so the automaton stays small.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import re
 from collections.abc import Iterator
 
 import ahocorasick
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.llm.text import letter_words
 
 WINDOW = 13
-MAX_BENCHMARK_WORDS = 20_000_000
+# The automaton takes about a kilobyte per word in every Python worker.
+MAX_BENCHMARK_WORDS = 1_000_000
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 MATCH_TYPE = (
     "n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, "
@@ -70,6 +73,12 @@ class BenchmarkMatcher:
         return len(words), hit, len(items), digest, hit > 0 and 20 * hit >= len(words), spans
 
 
+@functools.lru_cache(maxsize=1)
+def _matcher(items: Broadcast, window: int) -> BenchmarkMatcher:
+    """Built once per Python worker, not once per task."""
+    return BenchmarkMatcher(items.value, window)
+
+
 def contamination(benchmark: DataFrame, text: Column, *, window: int = WINDOW) -> Column:
     """Column with the benchmark passages found in ``text``.
 
@@ -79,15 +88,15 @@ def contamination(benchmark: DataFrame, text: Column, *, window: int = WINDOW) -
     The benchmark (columns item_id, text) is broadcast, so it is refused above
     ``MAX_BENCHMARK_WORDS`` words.
     """
-    n_words = benchmark.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
+    n_words = benchmark.agg(F.sum(F.regexp_count("text", F.lit(WORD.pattern)))).first()[0] or 0
     if n_words > MAX_BENCHMARK_WORDS:
         raise ValueError(f"benchmark of {n_words} words; at most {MAX_BENCHMARK_WORDS} fit the automaton")
-    items = [(row.item_id, row.text) for row in benchmark.select("item_id", "text").distinct().toLocalIterator()]
+    items = [(row.item_id, row.text) for row in benchmark.select("item_id", "text").distinct().collect()]
     shared = benchmark.sparkSession.sparkContext.broadcast(items)
 
     @F.pandas_udf(MATCH_TYPE)
     def match(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        matcher = BenchmarkMatcher(shared.value, window)
+        matcher = _matcher(shared, window)
         names = ["n_words", "n_hit", "n_items", "items_sha256", "contaminated", "spans"]
         for texts in batches:
             yield pd.DataFrame([matcher.match(text) for text in texts], columns=names)
