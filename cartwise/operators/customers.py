@@ -166,3 +166,26 @@ def order_gap_histogram(orders: DataFrame) -> DataFrame:
     g = orders.groupBy("days_since_prior_order").agg(F.count(F.lit(1)).alias("orders"))
     total = F.sum("orders").over(Window.partitionBy())
     return g.select("days_since_prior_order", "orders", safe_div("orders", total).alias("share_of_orders"))
+
+
+def replenishment_due(orders: DataFrame, basket: DataFrame) -> DataFrame:
+    """Per (user, product) bought in two or more orders: usual interval and whether it is due again.
+
+    The interval is the median of the days between neighbouring purchases; the
+    product is due when at least that many days lie between its latest purchase
+    and the user's latest order, with or without lines.
+    """
+    day = F.col("days_since_first_order")
+    days = user_timeline(orders).select(
+        "order_id", day.alias("_day"), F.max(day).over(Window.partitionBy("user_id")).alias("_newest")
+    )
+    bought = basket.select("order_id", "user_id", "product_id").join(days, "order_id")
+    previous = F.lag("_day").over(Window.partitionBy("user_id", "product_id").orderBy("_day"))
+    usual = bought.withColumn("_gap", F.col("_day") - previous).groupBy("user_id", "product_id").agg(
+        F.count(F.lit(1)).alias("times_bought"),
+        F.median("_gap").alias("median_interval_days"),
+        (F.max("_newest") - F.max("_day")).alias("days_since_last"),
+    )
+    return usual.filter(F.col("times_bought") > 1).withColumn(
+        "is_due", F.col("days_since_last") >= F.col("median_interval_days")
+    )

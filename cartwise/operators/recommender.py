@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.numeric import mean_round_half_away
 from cartwise.functions.sampling import seeded_hash, smallest_by_hash
+from cartwise.operators.affinity import product_pair_stats
 from cartwise.operators.churn import HISTORY_SETS
 
 FEATURES = ("total_orders", "global_order_count", "global_avg_add_pos", "pop_norm", "user_orders_x_pop")
@@ -126,14 +127,35 @@ def split_by_user(frame: DataFrame, test_size: float = 0.2, seed: int = 42) -> D
     return j.select("user_id", F.coalesce(F.col("_t"), F.lit("train")).alias("split"))
 
 
+def latest_basket_affinity(bought: DataFrame, pairs: DataFrame, prior_orders: int = 10) -> DataFrame:
+    """Affinity of each user's products to the other items of the user's latest basket.
+
+    ``bought`` has user_id, product_id and last_order, ``pairs`` the product
+    pair statistics.  The affinity is the greatest share, over those items, of
+    the item's orders that also hold the product; ``prior_orders`` orders
+    without it are added, so that a pair seen once or twice counts little.
+    Products without such a pair have no row.
+    """
+    newest = F.max("last_order").over(Window.partitionBy("user_id"))
+    latest = bought.withColumn("_newest", newest).filter(F.col("last_order") == F.col("_newest"))
+    met = latest.select("user_id", F.col("product_id").alias("_item")).join(
+        bought.select("user_id", "product_id"), "user_id"
+    ).filter(F.col("_item") != F.col("product_id"))
+    met = met.withColumns({"prod_a": F.least("_item", "product_id"), "prod_b": F.greatest("_item", "product_id")})
+    item_orders = F.when(F.col("_item") == F.col("prod_a"), F.col("orders_a")).otherwise(F.col("orders_b"))
+    return met.join(pairs, ["prod_a", "prod_b"]).groupBy("user_id", "product_id").agg(
+        F.max(F.col("co_orders") / (item_orders + F.lit(prior_orders))).alias("affinity")
+    )
+
+
 def rule_based_recommender(basket: DataFrame, orders: DataFrame, top_k: int = 10,
                            recency_weight: float = 0.5, affinity_weight: float = 0.5) -> DataFrame:
     """Top products per user from frequency, recency and basket affinity, before any model.
 
     For each (user, product) bought in prior/train orders:
     frequency = orders with the product / user's orders; recency =
-    1 / (1 + orders since the last purchase); affinity = the product's
-    reorder rate over all users (how strongly baskets come back to it).
+    1 / (1 + orders since the last purchase); affinity = how often the
+    product goes with what is in the user's latest basket (``latest_basket_affinity``).
     score = frequency + recency_weight * recency + affinity_weight * affinity.
     """
     hist = basket.filter(F.col("eval_set").isin(*HISTORY_SETS))
@@ -143,8 +165,8 @@ def rule_based_recommender(basket: DataFrame, orders: DataFrame, top_k: int = 10
     per_user = orders.filter(F.col("eval_set").isin(*HISTORY_SETS)).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("user_orders"), F.max("order_number").alias("latest_order")
     )
-    prod = hist.groupBy("product_id").agg(F.avg(F.col("reordered").cast("double")).alias("affinity"))
-    j = per_up.join(per_user, "user_id").join(prod, "product_id")
+    affinity = latest_basket_affinity(per_up, product_pair_stats(hist))
+    j = per_up.join(per_user, "user_id").join(affinity, ["user_id", "product_id"], "left").fillna(0.0, "affinity")
     freq = F.col("times_bought").cast("double") / F.col("user_orders")
     rec = F.lit(1.0) / (F.lit(1.0) + (F.col("latest_order") - F.col("last_order")).cast("double"))
     score = freq + F.lit(recency_weight) * rec + F.lit(affinity_weight) * F.col("affinity")

@@ -25,6 +25,12 @@ def user_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return cu.user_order_items(cu.user_timeline(b.orders), b.basket)
 
 
+def replenishment_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeatedly bought products per user, their usual interval and whether they are due."""
+    b = BasketData.read(spark, data_dir)
+    return cu.replenishment_due(b.orders, b.basket)
+
+
 def user_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's median gap in days between orders."""
     return cu.user_cadence(BasketData.read(spark, data_dir).orders)
@@ -153,3 +159,20 @@ SELECT days_since_prior_order, count(*) AS orders,
        count(*) / (SELECT count(*) FROM clean_orders) AS share_of_orders
 FROM clean_orders GROUP BY days_since_prior_order
 """
+
+REPLENISHMENT_DUE_SQL = CLEAN_CTES + """,
+timeline AS (
+    SELECT order_id, user_id,
+           sum(coalesce(days_since_prior_order, 0)) OVER (PARTITION BY user_id ORDER BY order_number) AS day
+    FROM clean_orders
+),
+newest AS (SELECT user_id, max(day) AS today FROM timeline GROUP BY user_id),
+purchases AS (
+    SELECT user_id, product_id, day, day - lag(day) OVER (PARTITION BY user_id, product_id ORDER BY day) AS gap
+    FROM clean_lines JOIN timeline USING (order_id)
+)
+SELECT user_id, product_id, count(*) AS times_bought, CAST(median(gap) AS DOUBLE) AS median_interval_days,
+       CAST(any_value(today) - max(day) AS BIGINT) AS days_since_last,
+       any_value(today) - max(day) >= median(gap) AS is_due
+FROM purchases JOIN newest USING (user_id) GROUP BY user_id, product_id HAVING count(*) > 1
+"""

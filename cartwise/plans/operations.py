@@ -53,6 +53,12 @@ def reorder_rate_by_cart_position(spark: SparkSession, data_dir: str) -> DataFra
     return ops.reorder_rate_by_cart_position(BasketData.read(spark, data_dir).lines)
 
 
+def department_reorder_by_order_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reorder rate per department as customers' order numbers grow."""
+    b = BasketData.read(spark, data_dir)
+    return ops.department_reorder_by_order_number(b.basket, b.products, b.departments)
+
+
 def department_hourly_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's lines per day-of-week and hour and their share of its week."""
     b = BasketData.read(spark, data_dir)
@@ -141,3 +147,11 @@ SELECT items_in_order, orders,
            / (SELECT count(*) FROM sizes) AS cumulative_share
 FROM hist h
 """
+
+DEPARTMENT_REORDER_BY_ORDER_NUMBER_SQL = CLEAN_CTES + """
+SELECT department_id, order_number, department, count(*) AS lines_sold,
+       count(*) FILTER (WHERE reordered) AS reordered_lines,
+       count(*) FILTER (WHERE reordered) / count(*) AS reorder_rate
+FROM basket JOIN clean_products USING (product_id) JOIN departments USING (department_id)
+GROUP BY department_id, order_number, department
+"""

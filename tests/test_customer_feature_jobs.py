@@ -2,6 +2,7 @@ import math
 
 import pytest
 
+from cartwise.operators.recommender import rule_based_recommender
 from cartwise.plans import churn as ch
 from cartwise.plans import customers as cu
 from cartwise.plans import forecast as fc
@@ -20,6 +21,7 @@ CASES = [
     ("behaviour_segments", cu.behaviour_segments, cu.BEHAVIOUR_SEGMENTS_SQL),
     ("reengagement_gap_curve", cu.reengagement_gap_curve, cu.REENGAGEMENT_GAP_CURVE_SQL),
     ("order_gap_histogram", cu.order_gap_histogram, cu.ORDER_GAP_HISTOGRAM_SQL),
+    ("replenishment_due", cu.replenishment_due, cu.REPLENISHMENT_DUE_SQL),
     ("churn_order_items", ch.churn_order_items, ch.CHURN_ORDER_ITEMS_SQL),
     ("churn_labels", ch.churn_labels, ch.CHURN_LABELS_SQL),
     ("ltv_future_items", ch.ltv_future_items, ch.LTV_FUTURE_ITEMS_SQL),
@@ -111,6 +113,21 @@ def test_rule_based_recommender_top_k(spark, sf001):
     assert df.count() > 0
 
 
+def test_rule_based_recommender_prefers_what_goes_with_the_latest_basket(spark):
+    # User 1 bought 10 and 20 equally often; five other users buy 10 together with 30.
+    lines = [(1, 1, 1, 10), (1, 1, 1, 20), (2, 1, 2, 30)] + [
+        (order, order, 1, product) for order in range(3, 8) for product in (10, 30)
+    ]
+    basket = spark.createDataFrame(lines, "order_id long, user_id long, order_number int, product_id long").selectExpr(
+        "*", "'prior' as eval_set"
+    )
+    orders = basket.select("order_id", "user_id", "order_number", "eval_set").distinct()
+    rows = {r.product_id: r for r in rule_based_recommender(basket, orders).filter("user_id = 1").collect()}
+    assert rows[10].affinity == pytest.approx(5 / (6 + 10))
+    assert rows[20].affinity == rows[30].affinity == 0
+    assert rows[10].rec_rank < rows[20].rec_rank
+
+
 def test_aisle_smoothed_forecast_between_sku_and_aisle(spark, sf001):
     rows = fc.aisle_smoothed_forecast(spark, sf001).collect()
     assert rows

@@ -13,6 +13,8 @@ CASES = [
     ("reorder_rate_by_cart_position", plan.reorder_rate_by_cart_position,
      plan.REORDER_RATE_BY_CART_POSITION_SQL),
     ("department_hourly_mix", plan.department_hourly_mix, plan.DEPARTMENT_HOURLY_MIX_SQL),
+    ("department_reorder_by_order_number", plan.department_reorder_by_order_number,
+     plan.DEPARTMENT_REORDER_BY_ORDER_NUMBER_SQL),
     ("basket_size_distribution", plan.basket_size_distribution, plan.BASKET_SIZE_DISTRIBUTION_SQL),
 ]
 
