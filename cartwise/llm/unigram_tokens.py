@@ -62,7 +62,7 @@ class TokenCounter(dict):
         score, count, open_unknown = [0.0] * (size + 1), [0] * (size + 1), [False] * (size + 1)
         for end in range(1, size + 1):
             best, pieces, unknown, single = -math.inf, 0, False, False
-            for length, value in sorted(matches[end - 1], reverse=True):
+            for length, value in matches[end - 1]:
                 single = single or length == 1
                 candidate = value + score[end - length]
                 if candidate > best:
