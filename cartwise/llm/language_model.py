@@ -8,13 +8,15 @@ before it.  A text's probability is the mean of both models', so known wording
 raises it, while other texts lose no more than a factor of two.
 
 Memory is bounded at every corpus size.  The most frequent words are broadcast
-with their exact counts, the others are joined.  The filter is built in
+with their exact counts, the others are joined, and pairs found in the filter
+that hold such a word are weighed after that join.  The filter is built in
 segments, and scored in as many passes as it takes for each part of it to fit
 ``MAX_FILTER_BYTES``.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +36,8 @@ MAX_FILTER_BYTES = 128 << 20
 SEGMENT_TOKENS = 4_000_000
 BITS_PER_ENTRY = 10
 PROBES = 6
+# Count that each level stands for: level k is about the middle of 2**k to 2**(k+1).
+LEVEL_COUNTS = np.array([0.0, *(1.4 * 2.0 ** np.arange(1, 63))])
 
 
 def tokens(texts: pa.Array, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray]:
@@ -203,6 +207,8 @@ def score_texts(
     n_segments = max(1, -(-n_train // SEGMENT_TOKENS))
     segments = stored(filter_segments(learned, text_col, n_segments))
     mass = n_train + ADDED * (n_distinct + 1)
+    odds = pair_share / (1 - pair_share)
+    open_pairs = ["words", "befores", "levels"]
     context = docs.sparkSession.sparkContext
     table = context.broadcast(frequent_words(counts, max_words))
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -224,53 +230,78 @@ def score_texts(
                 if len(known_words):
                     times = np.where(known_words[found] == distinct, known_counts[found], 0)
                 times = times[place]
-                before = np.append(times[bounds[1] - 1] if len(bounds) > 1 else 0, times[:-1])
-                paired = np.flatnonzero((times > 1) & (before > 1))
-                levels = shared.value.levels(pair_hashes(words)[paired])
-                paired, levels = paired[levels > 0], levels[levels > 0]
-                word_share = (times[paired] + ADDED) / mass
-                pairs_share = np.minimum(1.4 * 2.0**levels, before[paired]) / before[paired]
+                # What is known of each token: its count, or -1 - its place among the text's words to be joined.
+                known, rest = times.copy(), []
+                for a, b in zip(bounds, bounds[1:]):
+                    rare = a + np.flatnonzero(times[a:b] == 0)
+                    found, place, n = np.unique(words[rare].view(np.int64), return_inverse=True, return_counts=True)
+                    known[rare] = -1 - place
+                    rest.append((found, n))
+                starts = bounds[:-1]
+                before = np.append(0, known[:-1])
+                before[starts] = known[bounds[1:] - 1]
+                levels = shared.value.levels(pair_hashes(words))
+                ready = np.flatnonzero((levels > 0) & (known > 0) & (before > 0))
+                pairs_share = np.minimum(LEVEL_COUNTS[levels[ready]], before[ready]) / before[ready]
                 gain = np.zeros(len(words))
-                gain[paired] = np.log10(1 + pair_share / (1 - pair_share) * pairs_share / word_share)
+                gain[ready] = np.log10(1 + odds * pairs_share * mass / (known[ready] + ADDED))
+                later = (levels > 0) & ((known < 0) | (before < 0))
+                ends = pa.array(np.append(0, np.cumsum(np.add.reduceat(later, starts, dtype=np.int64))), pa.int32())
                 logs = np.where(times > 0, np.log10(times + ADDED), 0.0)
-                rest = [counted(words[a:b][times[a:b] == 0]) for a, b in zip(bounds, bounds[1:])]
                 entries = pa.StructArray.from_arrays([
-                    pa.array(np.concatenate([np.empty(0, np.uint64), *[w for w, _ in rest]]).view(np.int64)),
-                    pa.array(np.concatenate([np.empty(0, np.int64), *[n for _, n in rest]])),
+                    pa.array(np.concatenate([w for w, _ in rest])), pa.array(np.concatenate([n for _, n in rest])),
                 ], names=["word", "n"])
-                starts = bounds[:-1]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0), batch.column(1), pa.array(np.diff(bounds)),
                     pa.array(np.add.reduceat(times > 0, starts, dtype=np.int64)),
                     pa.array(np.add.reduceat(logs, starts)), pa.array(np.add.reduceat(gain, starts)),
                     pa.ListArray.from_arrays(pa.array(np.cumsum([0, *[len(w) for w, _ in rest]]), pa.int32()), entries),
-                ], names=["id", "text_hash", "n_tokens", "known", "logs", "gain", "rest"])
+                    *[pa.ListArray.from_arrays(ends, pa.array(values[later])) for values in (known, before)],
+                    pa.ListArray.from_arrays(ends, pa.array(levels[later].astype(np.int8))),
+                ], names=["id", "text_hash", "n_tokens", "known", "logs", "gain", "rest", *open_pairs])
 
         return texts.mapInArrow(
             score, f"id {id_type}, text_hash long, n_tokens long, known long, logs double, gain double, "
-                   "rest array<struct<word: long, n: long>>"
+                   "rest array<struct<word: long, n: long>>, words array<long>, befores array<long>, levels array<tinyint>"
         )
 
-    first, *others = [stored(scan(part)) for part in filter_parts(segments, n_segments, max_filter_bytes)]
     same_text = ["id", "text_hash"]
+    first, *others = [
+        stored(scan(part) if number == 0 else scan(part).select(*same_text, "gain", *open_pairs))
+        for number, part in enumerate(filter_parts(segments, n_segments, max_filter_bytes))
+    ]
     rest = first.select(*same_text, F.explode("rest").alias("rest")).select(*same_text, "rest.word", "rest.n").distinct()
     rare = counts.select(F.col("word").alias("_word"), F.col("n").alias("times"))
     times = F.coalesce("times", F.lit(0))
-    added = rest.join(rare, F.col("word") == F.col("_word"), "left").select(
-        *same_text, F.when(times > 0, F.col("n")).otherwise(0).alias("known"),
-        (F.col("n") * F.log10(times + ADDED)).alias("logs"), F.lit(0.0).alias("gain"),
-    )
-    for other in others:
-        added = added.union(other.select(*same_text, F.lit(0), F.lit(0.0), "gain").distinct())
-    added = added.groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_text")).agg(
-        F.sum("known").alias("_known"), F.sum("logs").alias("_logs"), F.sum("gain").alias("_gain")
+    added = rest.join(rare, F.col("word") == F.col("_word"), "left").groupBy(
+        F.col("id").alias("_id"), F.col("text_hash").alias("_text")
+    ).agg(
+        F.sum(F.when(times > 0, F.col("n")).otherwise(0)).alias("_known"),
+        F.sum(F.col("n") * F.log10(times + ADDED)).alias("_logs"),
+        F.sort_array(F.collect_list(F.struct("word", times.alias("times"))))["times"].alias("_times"),
     )
+    scored = first.join(added, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_text")), "left")
+    if others:
+        more = functools.reduce(DataFrame.union, [other.distinct() for other in others]).groupBy(
+            F.col("id").alias("_id2"), F.col("text_hash").alias("_text2")
+        ).agg(F.sum("gain").alias("_gain"), *[F.flatten(F.collect_list(c)).alias(f"_{c}") for c in open_pairs])
+        scored = scored.join(
+            more, F.col("id").eqNullSafe(F.col("_id2")) & (F.col("text_hash") == F.col("_text2"))
+        ).withColumns({"gain": F.col("gain") + F.col("_gain")} | {c: F.concat(c, f"_{c}") for c in open_pairs})
+
+    def joined_gain(total: Column, pair: Column) -> Column:
+        word, before = [
+            F.when(pair[c] > 0, pair[c]).otherwise(F.get("_times", (-1 - pair[c]).cast("int"))) for c in open_pairs[:2]
+        ]
+        seen = F.get(F.lit(LEVEL_COUNTS.tolist()), pair["levels"].cast("int"))
+        share = F.least(seen, before) / before
+        return total + F.when((word > 0) & (before > 0), F.log10(1 + odds * share * mass / (word + ADDED))).otherwise(0.0)
+
+    scored = scored.withColumn("gain", F.aggregate(F.arrays_zip(*open_pairs), F.col("gain"), joined_gain))
     base = F.col("logs") + F.coalesce("_logs", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(mass))
-    gain = F.col("gain") + F.coalesce("_gain", F.lit(0.0)) + F.col("n_tokens") * float(np.log10(1 - pair_share))
+    gain = F.col("gain") + F.col("n_tokens") * float(np.log10(1 - pair_share))
     mean_gain = F.greatest(gain, F.lit(0.0)) + F.log10((1 + F.pow(F.lit(10.0), -F.abs(gain))) / 2)
-    return first.join(
-        added, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_text")), "left"
-    ).select(
+    return scored.select(
         F.col("id").alias(id_col), "n_tokens", (F.col("known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"), base.alias("base_score"), (base + mean_gain).alias("score"),
     )

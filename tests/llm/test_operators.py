@@ -90,7 +90,8 @@ def test_near_duplicates_equal_all_pairs(docs, rows, monkeypatch, words, percent
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_components(rows, words, percent)
 
 
-def test_language_model_base_is_exact_and_passes_do_not_matter(docs, rows):
+def test_language_model_base_is_exact_and_passes_do_not_matter(docs, rows, monkeypatch):
+    monkeypatch.setattr(language_model, "SEGMENT_TOKENS", 2000)
     training = F.coalesce(F.col("doc_id") % 4 != 0, F.lit(False))
     whole = language_model.score_texts(docs, training)
     parts = by_id(language_model.score_texts(docs, training, max_words=30, max_filter_bytes=1))
@@ -104,6 +105,7 @@ def test_language_model_base_is_exact_and_passes_do_not_matter(docs, rows):
             assert found.base_score == pytest.approx(expected)
             assert (found.n_tokens, found.train_tokens) == (len(tokens[doc]), n)
             assert found.n_known == sum(counts[t] > 0 for t in tokens[doc])
+            assert found.score == pytest.approx(row.score)
         assert row.score >= row.base_score - math.log10(2) - 1e-9
 
 
