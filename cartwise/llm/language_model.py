@@ -1,6 +1,6 @@
 """Language-model scores from a log-frequency Bloom filter of word pairs.
 
-A pair seen c times is stored floor(log2 c) times, each time with another
+A pair seen c times is stored floor(log2 c) + 1 times, each time with another
 level number, so its count is read back by probing level after level until
 one is missing.  The word model gives each token its exact add-0.1 estimate;
 the pair model mixes that with the token's share of what followed the word
@@ -36,8 +36,8 @@ MAX_FILTER_BYTES = 128 << 20
 SEGMENT_TOKENS = 4_000_000
 BITS_PER_ENTRY = 10
 PROBES = 6
-# Count that each level stands for: level k is about the middle of 2**k to 2**(k+1).
-LEVEL_COUNTS = np.array([0.0, *(1.4 * 2.0 ** np.arange(1, 63))])
+# Count that each level stands for: level 1 is a single occurrence, level k about the middle of 2**(k-1) to 2**k.
+LEVEL_COUNTS = np.array([0.0, 1.0, *(1.4 * 2.0 ** np.arange(1, 63))])
 
 
 def tokens(texts: pa.Array, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +75,7 @@ class PairFilter:
 
     @staticmethod
     def build_segment(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        levels = np.floor(np.log2(counts)).astype(np.int64)
+        levels = np.floor(np.log2(counts)).astype(np.int64) + 1
         size = 8 * max(8, -(-int(levels.sum()) * BITS_PER_ENTRY // 8))
         bits = np.zeros(size, bool)
         for level in range(1, levels.max(initial=0) + 1):
@@ -136,7 +136,7 @@ def frequent_words(counts: DataFrame, max_words: int) -> tuple[np.ndarray, np.nd
 
 
 def filter_segments(docs: DataFrame, text_col: str, n_segments: int) -> DataFrame:
-    """Columns segment and bits: the filter over all pairs seen twice or more."""
+    """Columns segment and bits: the filter over all pairs."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -160,8 +160,7 @@ def filter_segments(docs: DataFrame, text_col: str, n_segments: int) -> DataFram
         pairs, times = pairs[order], np.concatenate([np.ones(len(once), np.int64), times])[order]
         first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)])
         sums = np.add.reduceat(times, first) if len(first) else times
-        repeated = sums > 1
-        bits = PairFilter.build_segment(pairs[first][repeated], sums[repeated])
+        bits = PairFilter.build_segment(pairs[first], sums)
         return pd.DataFrame({"segment": [key[0]], "bits": [bits.tobytes()]})
 
     collected = docs.select(F.col(text_col).cast("string")).mapInArrow(

@@ -109,11 +109,21 @@ def test_language_model_base_is_exact_and_passes_do_not_matter(docs, rows, monke
         assert row.score >= row.base_score - math.log10(2) - 1e-9
 
 
+def test_language_model_credits_wording_seen_once(spark):
+    rng = random.Random(4)
+    learned = [(i, sentence(rng, 300)) for i in range(20)] + [(20, "grey owls sleep near quiet mills")]
+    held = [(21, "grey owls sleep near quiet mills"), (22, "mills near owls quiet grey sleep")]
+    docs = spark.createDataFrame(learned + held, "doc_id long, text string")
+    found = by_id(language_model.score_texts(docs, F.col("doc_id") <= 20))
+    assert found[21].base_score == pytest.approx(found[22].base_score)
+    assert found[21].score > found[22].score + 5
+
+
 def test_pair_filter_returns_the_stored_levels():
     pairs = np.random.default_rng(1).integers(0, 1 << 63, 20_000).astype(np.uint64)
-    counts = np.random.default_rng(2).integers(2, 70, 10_000)
+    counts = np.random.default_rng(2).integers(1, 70, 10_000)
     found = language_model.PairFilter([language_model.PairFilter.build_segment(pairs[:10_000], counts)]).levels(pairs)
-    stored = np.floor(np.log2(counts))
+    stored = np.floor(np.log2(counts)) + 1
     assert (found[:10_000] >= stored).all() and (found[:10_000] == stored).mean() > 0.95
     assert (found[10_000:] == 0).mean() > 0.95
 
