@@ -2,8 +2,8 @@
 
 Everything here is built from DataFrame functions.  Menus, footers and notices
 repeat on many pages of a host.  Lines are normalised and hashed, the
-documents that hold each hash are counted per host, and lines above the limits
-are boilerplate.  A document with little else left is rejected.
+distinct documents that hold each hash are counted per host, and lines above the
+limits are boilerplate.  A document with little else left is rejected.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ from cartwise.llm.joins import observed, sized
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-BROADCAST_HOSTS = 10_000
 
 MAX_SHARE = 0.005
+MAX_DOCS = 100
 MIN_SHAPES = 20
+MIN_USUAL_SHAPES = 5
 MIN_LEFT = 0.3
 
 
@@ -87,31 +88,39 @@ def line_hashes(text: Column) -> Column:
     return F.transform(F.split(bare, "\n"), lambda line: F.when(line == "", F.lit(0)).otherwise(F.xxhash64(line)))
 
 
+def distinct_pages(docs: DataFrame, host_col: str, text_col: str) -> DataFrame:
+    """Columns host, size and hashes (of the lines), once for all copies of a text on a host."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    return docs.select(
+        F.col(host_col).alias("host"), F.length(text).alias("size"), line_hashes(text).alias("hashes")
+    ).distinct()
+
+
 def frequent_lines(
-    docs: DataFrame, *, host_col: str = "source", text_col: str = "text",
-    max_share: float = MAX_SHARE, min_shapes: int = MIN_SHAPES,
+    pages: DataFrame, *, max_share: float = MAX_SHARE, max_docs: int = MAX_DOCS, min_shapes: int = MIN_SHAPES,
+    min_usual_shapes: int = MIN_USUAL_SHAPES,
 ) -> DataFrame:
-    """Boilerplate lines per host: columns host and lines (array of hashes).
-
-    A line is boilerplate when it occurs in more than ``max_share`` of its
-    host's documents and in documents of at least ``min_shapes`` shapes.  A
-    shape is one of 64 numbers made from the count of lines and, in steps of
-    32, of characters: exact and near copies of one page share it, so copying
-    a page does not turn its text into boilerplate.  The share bounds a host's
-    list by its mean number of lines per document over ``max_share``.
+    """Boilerplate lines of ``distinct_pages``: columns host and line (hash).
+
+    A line is boilerplate when more than ``max_share`` of its host's pages or
+    at least ``max_docs`` of them hold it, whatever the host's size, and these
+    have at least ``min_shapes`` shapes; for a line on more than half of the
+    host's pages, ``min_usual_shapes`` are enough.  A shape is one of 64
+    numbers made from the count of lines and, in steps of 32, of characters:
+    near copies of one page share it, so copying a page does not turn its text
+    into boilerplate.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    # The outer explode keeps the optimizer from hashing all lines again in a filter below it.
-    lines = docs.select(F.col(host_col).alias("host"), F.length(text).alias("size"), line_hashes(text).alias("hashes"))
     shape = F.pmod(F.xxhash64(F.size("hashes"), F.floor(F.col("size") / 32)), F.lit(64)).cast("int")
-    lines = lines.select("host", shape.alias("shape"), F.explode_outer(F.array_distinct("hashes")).alias("line"))
+    lines = pages.select("host", shape.alias("shape"), F.explode(F.array_distinct("hashes")).alias("line"))
     counts = lines.where("line <> 0").groupBy("host", "line").agg(
-        F.count("*").alias("n_docs"), F.bit_or(F.expr("shiftleft(1L, shape)")).alias("shapes")
-    ).where(F.bit_count("shapes") >= min_shapes)
-    sizes = docs.groupBy(F.col(host_col).alias("_host")).agg(F.count("*").alias("_size"))
+        F.count("*").alias("n_docs"), F.bit_count(F.bit_or(F.expr("shiftleft(1L, shape)"))).alias("shapes")
+    ).where(F.col("shapes") >= min(min_shapes, min_usual_shapes))
+    sizes = pages.groupBy(F.col("host").alias("_host")).agg(F.count("*").alias("_size"))
+    often = (F.col("n_docs") > F.col("_size") * max_share) | (F.col("n_docs") >= max_docs)
+    usual = (F.col("n_docs") * 2 > F.col("_size")) & (F.col("shapes") >= min_usual_shapes)
     return counts.join(sizes, F.col("host").eqNullSafe(F.col("_host"))).where(
-        F.col("n_docs") > F.col("_size") * max_share
-    ).groupBy("host").agg(F.collect_list("line").alias("lines"))
+        often & (F.col("shapes") >= min_shapes) | usual
+    ).select("host", "line")
 
 
 def judge_documents(
@@ -124,14 +133,18 @@ def judge_documents(
     more than ``max_repeat_percent`` per cent of words in repeated windows.
     Of the rest, a document is kept if lines below the limits hold at least
     ``min_left`` of its letters.  Null texts count as empty and fail; null
-    hosts form one host; repeated rows each count as a document.
+    hosts form one host; copies of a text on one host count as one document.
     """
-    frequent = frequent_lines(docs, host_col=host_col, text_col=text_col, **limits)
-    frequent = sized(frequent.select(F.col("host").alias("_host"), F.col("lines").alias("_frequent")), BROADCAST_HOSTS)
     text = F.coalesce(F.col(text_col), F.lit(""))
+    pages = distinct_pages(docs, host_col, text_col)
+    frequent = frequent_lines(pages, **limits).toDF("_host", "_line")
+    page = F.xxhash64("size", "hashes")
+    found = sized(pages.select("host", page.alias("page"), F.explode(F.array_distinct("hashes")).alias("line")).join(
+        frequent, F.col("host").eqNullSafe(F.col("_host")) & (F.col("line") == F.col("_line"))
+    ).groupBy(F.col("host").alias("_host"), F.col("page").alias("_page")).agg(F.collect_list("line").alias("_frequent")))
     counted = text_counts(docs, text_col).withColumn("_hashes", line_hashes(text)).join(
-        frequent, F.col(host_col).eqNullSafe(F.col("_host")), "left"
-    ).withColumn("_found", F.coalesce(F.arrays_overlap("_hashes", "_frequent"), F.lit(False)))
+        found, F.col(host_col).eqNullSafe(F.col("_host")) & (F.xxhash64(F.length(text), "_hashes") == F.col("_page")), "left"
+    ).withColumn("_found", F.col("_frequent").isNotNull())
     rare = F.filter(
         F.arrays_zip(F.split(text, "\n").alias("line"), F.col("_hashes").alias("h")),
         lambda pair: ~F.array_contains(F.col("_frequent"), pair["h"]),
@@ -142,4 +155,4 @@ def judge_documents(
     )
     judged = counted.withColumns({"clean_text": clean, "base_failed": base_failed})
     left = ~F.col("_found") | (F.length(F.translate("clean_text", SPACES, "")) >= min_left * F.col("word_chars"))
-    return observed(judged.withColumn("kept", ~F.col("base_failed") & left).drop("_host", "_frequent", "_hashes", "_found"), "quality rules")
+    return observed(judged.withColumn("kept", ~F.col("base_failed") & left).drop("_host", "_page", "_frequent", "_hashes", "_found"), "quality rules")

@@ -194,6 +194,19 @@ def test_boilerplate_lines_go_and_depleted_documents_fail(spark):
     assert not found[99].kept
 
 
+def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
+    rng = random.Random(6)
+    notice = "all rights reserved by the owners of this page"
+    small = [(i, sentence(rng, rng.randrange(60, 400)) + "\n" + notice, "small") for i in range(12)]
+    large = [(100 + i, sentence(rng, rng.randrange(60, 400)) + "\n" * (i < 40) + notice * (i < 40), "large") for i in range(400)]
+    page = sentence(rng, 80) + "\nonly on this page"
+    copies = [(1000 + i, page, "large") for i in range(60)]
+    docs = spark.createDataFrame(small + large + copies, "doc_id long, text string, source string")
+    found = by_id(line_quality.judge_documents(docs, max_share=0.5, max_docs=40))
+    assert not any(notice in found[i].clean_text for i in [*range(12), *range(100, 140)])
+    assert all(found[i].clean_text == page and found[i].kept for i in range(1000, 1060))
+
+
 def test_licences_by_phrase_and_by_damaged_notice(spark, docs, rows):
     found = by_id(licenses.scan_licenses(docs))
     assert len(found) == len({row[0] for row in rows})
