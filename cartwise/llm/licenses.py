@@ -4,20 +4,28 @@ Rolling hashes of ``GRAM`` words are joined to their places in known notices.
 Matches of one notice on one diagonal (place in the document minus place in
 the notice) support the same copy of it; an inserted or missing word moves the
 rest to a neighbouring diagonal, so near diagonals are merged.  A merged span
-counts when it covers enough of the notice.  Exact short phrases are reported
+counts when it covers enough of the notice; where spans overlap, the best
+covered notice wins.  The notices are common short forms and every paragraph of
+the licence texts in ``license_texts``, so any part of a licence is found.  Exact short phrases are reported
 beside these spans.  All steps are DataFrame functions and joins.
 """
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.llm import text as texts
 from cartwise.llm.joins import sized
 
 GRAM = 3
 MIN_COVER = 0.8
 MAX_SHIFT = 3
+MIN_PASSAGE = 12
+TEXTS = Path(__file__).with_name("license_texts")
 
 PHRASES = {
     "under the mit license": "mit",
@@ -37,6 +45,12 @@ NOTICES = [
     ("gpl-2", "licensed under the gnu general public license version 2"),
     ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license as "
             "published by the free software foundation"),
+    ("lgpl", "you can redistribute it and or modify it under the terms of the gnu lesser general public license as "
+             "published by the free software foundation"),
+    ("agpl", "you can redistribute it and or modify it under the terms of the gnu affero general public license as "
+             "published by the free software foundation"),
+    ("epl-2", "this program and the accompanying materials are made available under the terms of the eclipse public "
+              "license 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted "
             "provided that the following conditions are met"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
@@ -48,6 +62,24 @@ _SEPARATORS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def license_passages(folder: Path = TEXTS, min_words: int = MIN_PASSAGE) -> list[tuple[str, str]]:
+    """Label and words of each paragraph of the licence texts; the file name is the label.
+
+    A paragraph that several licences share has the label gnu if all are GNU
+    licences, else their labels joined by "/".
+    """
+    found: dict[str, set[str]] = {}
+    for file in sorted(folder.glob("*.txt")):
+        for paragraph in re.split(r"\n\s*\n", file.read_text(encoding="utf-8")):
+            words = texts.letter_words(paragraph)
+            if len(words) >= min_words:
+                found.setdefault(b" ".join(words).decode(), set()).add(file.stem)
+    return [
+        (min(labels) if len(labels) == 1 else "gnu" if all("gpl" in x for x in labels) else "/".join(sorted(labels)), words)
+        for words, labels in found.items()
+    ]
+
+
 def letter_words(text: Column) -> Column:
     """Lower-cased (A-Z) runs of ASCII letters, digits and non-ASCII characters."""
     plain = F.translate(F.coalesce(text, F.lit("")), _SEPARATORS + _UPPER, " " * len(_SEPARATORS) + _LOWER)
@@ -99,7 +131,8 @@ def notice_spans(
     Repeated rows of one document give each span once.
     """
     grams = notice_grams(docs, notices, gram)
-    known = F.array(*[F.lit(row.hash) for row in grams.select("hash").distinct().collect()])
+    distinct = ",".join(str(row.hash) for row in grams.select("hash").distinct().collect())
+    known = F.split(F.lit(distinct), ",").cast("array<long>")
     hashes = F.transform(
         F.sequence(F.lit(0), F.size("_words") - gram),
         lambda i: F.xxhash64(*[F.get(F.col("_words"), i + k) for k in range(gram)]),
@@ -126,9 +159,21 @@ def notice_spans(
     ).select("_id", "_text", "label", "start", "end", (F.col("covered") / F.col("size")).alias("cover"))
 
 
+def best_spans(spans: Column) -> Column:
+    """Spans without those of which half or more is shared with a better covered, or as well covered longer, span."""
+
+    def beaten(span: Column, other: Column) -> Column:
+        shared = F.least(span["end"], other["end"]) - F.greatest(span["start"], other["start"])
+        length, other_length = span["end"] - span["start"], other["end"] - other["start"]
+        better = (other["cover"] > span["cover"]) | ((other["cover"] == span["cover"]) & (other_length > length))
+        return better & (2 * shared >= F.least(length, other_length))
+
+    return F.filter(spans, lambda span: ~F.exists(spans, lambda other: beaten(span, other)))
+
+
 def scan_licenses(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", phrases: dict[str, str] = PHRASES,
-    notices: list[tuple[str, str]] = NOTICES, min_cover: float = MIN_COVER,
+    notices: list[tuple[str, str]] | None = None, min_cover: float = MIN_COVER,
 ) -> DataFrame:
     """Licences named in each document, one row per row of ``docs``.
 
@@ -136,17 +181,18 @@ def scan_licenses(
     last_word (smallest and largest start of one, null without any),
     base_labels, labels (with those of verified notices; both sorted and
     comma-joined), score (1 with a phrase, else the best cover of a notice) and
-    spans (verified notices).  Null texts have no words, no labels and score 0.
+    spans (verified notices).  ``notices`` are ``NOTICES`` and all
+    ``license_passages`` unless given.  Null texts have no words, no labels and score 0.
     """
     words = docs.select(
         F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_text"), letter_words(F.col(text_col)).alias("_words")
     )
-    spans = notice_spans(words, notices)
+    spans = notice_spans(words, NOTICES + license_passages() if notices is None else notices)
     good = F.col("cover") >= min_cover
     by_document = sized(spans.groupBy(F.col("_id").alias("_id2"), F.col("_text").alias("_text2")).agg(
         F.max("cover").alias("_cover"),
         F.collect_list(F.when(good, F.struct("label", "start", "end", "cover"))).alias("_spans"),
-    ))
+    ).withColumn("_spans", best_spans(F.col("_spans"))))
     based = phrase_matches(words, phrases).withColumn("n_words", F.size("_words").cast("long")).drop("_words")
     joined = based.join(
         by_document, F.col("_id").eqNullSafe(F.col("_id2")) & (F.col("_text") == F.col("_text2")), "left"

@@ -219,6 +219,26 @@ def test_licences_by_phrase_and_by_damaged_notice(spark, docs, rows):
     assert [spans[i].labels for i in (1, 2, 3)] == ["bsd", "", ""]
 
 
+def test_licences_by_any_part_of_their_text(spark):
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by the Free Software Foundation"
+    parts = {
+        "mit": "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT "
+               "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO "
+               "EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN "
+               "AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE "
+               "OR OTHER DEALINGS IN THE SOFTWARE.",
+        "apache-2": "\"Contributor\" shall mean Licensor and any individual or Legal Entity on behalf of whom a Contribution "
+                    "has been received by Licensor and subsequently incorporated within the Work.",
+        "unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy, "
+                     "modify, publish, use, compile, sell, or distribute this software, either in source code form or as a "
+                     "compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+        "gpl": gnu.format(""), "lgpl": gnu.format("Lesser"), "agpl": gnu.format("Affero"),
+    }
+    docs = spark.createDataFrame([(i, f"some words {part} and more") for i, part in enumerate(parts.values())], "doc_id long, text string")
+    found = by_id(licenses.scan_licenses(docs))
+    assert [found[i].labels for i in range(len(parts))] == list(parts)
+
+
 def test_url_rules_prefer_the_longest_match(spark):
     rules = [
         UrlRule("allow", "com"), UrlRule("block", "example.com", "/en/"), UrlRule("allow", "www.example.com", "/en/"),
