@@ -151,6 +151,15 @@ def test_contamination_equals_window_search(spark, docs, rows):
             assert row.contaminated == (len(hit) > 0 and 20 * len(hit) >= len(words))
 
 
+def test_contamination_is_the_same_in_parts_of_the_benchmark(spark, docs, rows, monkeypatch):
+    items = [(i, rows[i][1]) for i in range(3, 60, 4)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    whole = docs.select("doc_id", decontamination.contamination(benchmark, F.col("text")).alias("f")).collect()
+    monkeypatch.setattr(decontamination, "MAX_BENCHMARK_WORDS", 100)
+    parts = docs.select("doc_id", decontamination.contamination(benchmark, F.col("text")).alias("f")).collect()
+    assert sorted(map(str, parts)) == sorted(map(str, whole)) and any(row.f.n_items > 1 for row in whole)
+
+
 def test_packing_keeps_every_token_and_limit(docs, rows):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(file)
