@@ -54,8 +54,11 @@ def sku_time_features(sales: DataFrame, max_lag: int = 4) -> DataFrame:
     return out.filter(F.col("window_id") > F.col("_lo")).select(*cols)
 
 
-def sku_window_heatmap(lines: DataFrame, sales: DataFrame, top_n: int = 40, windows: int = 15) -> DataFrame:
-    """Units per window (columns window_0..) for the ``top_n`` most bought products."""
+def sku_window_heatmap(lines: DataFrame, sales: DataFrame, top_n: int = 40, windows: int | None = None) -> DataFrame:
+    """Units per window (columns window_0..) for the ``top_n`` most bought products; all windows by default."""
+    if windows is None:
+        last = sales.agg(F.max("window_id")).first()[0]
+        windows = 0 if last is None else last + 1
     top = (
         lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
         .orderBy(F.col("_n").desc(), F.col("product_id").asc()).limit(top_n)
@@ -69,10 +72,14 @@ def sku_window_heatmap(lines: DataFrame, sales: DataFrame, top_n: int = 40, wind
     return chosen.groupBy("product_id").agg(*cells)
 
 
-def split_by_product(features: DataFrame, sample_size: int = 2000, seed: int = 42,
+def split_by_product(features: DataFrame, sample_size: int | None = None, seed: int = 42,
                      train_fraction: float = 0.8) -> DataFrame:
-    """Up to ``sample_size`` random products, the first floor(0.8 m) train, the rest test."""
+    """All products, or up to ``sample_size`` random ones: the first floor(0.8 m) train, the rest test."""
     products = features.select("product_id").distinct().withColumn("_h", seeded_hash(seed, "product_id"))
+    if sample_size is None:
+        first = smallest_by_hash(products, int(products.count() * train_fraction), "_h", ["product_id"])
+        joined = products.join(first.select("product_id", F.lit("train").alias("_train")), "product_id", "left")
+        return joined.select("product_id", F.coalesce("_train", F.lit("test")).alias("split"))
     chosen = smallest_by_hash(products, sample_size, "_h", ["product_id"])
     m = F.count(F.lit(1)).over(Window.partitionBy())
     rn = F.row_number().over(Window.orderBy("_h", "product_id"))

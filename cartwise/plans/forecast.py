@@ -22,7 +22,7 @@ def sku_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def sku_window_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product x window matrix of units for the 40 most bought products."""
     b = BasketData.read(spark, data_dir)
-    return fc.sku_window_heatmap(b.lines, fc.sku_window_sales(b.basket))
+    return fc.sku_window_heatmap(b.lines, fc.sku_window_sales(b.basket), windows=15)
 
 
 def split_by_product(spark: SparkSession, data_dir: str, sample_size: int = 2000, seed: int = 42) -> DataFrame:

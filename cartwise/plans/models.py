@@ -128,7 +128,7 @@ def _forecast_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_sku_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-window-ahead SKU demand regressor; held-out products scored."""
     feats = _forecast_data(spark, data_dir)
-    data = feats.join(fc.split_by_product(feats), "product_id")
+    data = feats.join(fc.split_by_product(feats, sample_size=2000), "product_id")
     model = ml.fit(data.filter("split = 'train'"), FORECAST_FEATURES, "lead_1", "regressor", "product_id")
     path = _model_dir(spark, data_dir, "forecast")
     ml.save(model, path)

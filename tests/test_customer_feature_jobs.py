@@ -2,6 +2,7 @@ import math
 
 import pytest
 
+from cartwise.operators import forecast as forecast_operators
 from cartwise.operators.recommender import rule_based_recommender
 from cartwise.plans import churn as ch
 from cartwise.plans import customers as cu
@@ -87,6 +88,15 @@ def test_split_by_user_exact_and_disjoint(spark, sf001):
     assert sorted(split) == sorted(rc.split_by_user(spark, sf001).collect())
 
 
+def test_forecast_operators_take_all_products_and_windows(spark):
+    sales = spark.range(2500).selectExpr("id AS product_id", "id % 20 AS window_id", "1L AS units_sold")
+    split = {r.product_id: r.split for r in forecast_operators.split_by_product(sales).collect()}
+    assert len(split) == 2500 and list(split.values()).count("train") == 2000
+    sampled = forecast_operators.split_by_product(sales, sample_size=2500).collect()
+    assert split == {r.product_id: r.split for r in sampled}
+    assert "window_19" in forecast_operators.sku_window_heatmap(sales, sales).columns
+
+
 def test_split_by_product_sizes(spark, sf001):
     split = fc.split_by_product(spark, sf001, sample_size=100).collect()
     assert len(split) == 100
