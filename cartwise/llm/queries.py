@@ -1,7 +1,7 @@
-"""Jobs over a folder of text tables: ``documents``, ``labels``, ``benchmark`` and ``pages``.
+"""Jobs over a folder of text tables: ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``.
 
 Each job is ``job(spark, folder) -> DataFrame`` with one row per document,
-page or piece, and runs its operator over the whole table.
+page, piece or projection, and runs its operator over the whole table.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.llm import (
-    decontamination, language_model, licenses, line_quality, near_duplicates, packing, site_quality, toxicity,
-    unigram_tokens, url_rules,
+    byte_bpe, decontamination, language_model, licenses, line_quality, merkle, near_duplicates, packing, site_quality,
+    toxicity, unigram_tokens, url_rules, whitening,
 )
 from cartwise.llm.url_rules import UrlRule
 
@@ -102,3 +102,27 @@ def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of unigram-tokenizer tokens per document."""
     count = unigram_tokens.token_count(F.col("text"), tokenizer_file("piece_bpe_32k.model"))
     return table(spark, folder, "documents").select("doc_id", count.alias("n_tokens"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof per document, tried on texts of which about half have lost their line breaks."""
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    text = F.when(damaged, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    return merkle.prove_rows(table(spark, folder, "documents"), columns, found={"text": text})
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Projections of each embedding on the 16 main directions, with unit variance."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each document's byte-level tokens, and the digest of the text decoded from them."""
+    coded = byte_bpe.encode_texts(
+        table(spark, folder, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"), with_decoded=True
+    )
+    return coded.select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
