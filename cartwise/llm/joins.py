@@ -16,10 +16,14 @@ def stored(df: DataFrame) -> DataFrame:
     return df.select([F.col(f"`{c}`").alias(c) for c in df.columns]).checkpoint()
 
 
-def sized(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Stored copy of ``df``, marked for broadcast only if it has at most ``max_rows`` rows."""
+def sized(df: DataFrame, max_rows: int = BROADCAST_ROWS, items: str | None = None) -> DataFrame:
+    """Stored copy of ``df``, marked for broadcast only if it has at most ``max_rows`` rows.
+
+    Rows with an array column ``items`` count once more for each of its elements.
+    """
     df = stored(df)
-    return F.broadcast(df) if df.count() <= max_rows else df
+    rows = F.count("*") if items is None else F.sum(1 + F.size(items))
+    return F.broadcast(df) if (df.agg(rows).first()[0] or 0) <= max_rows else df
 
 
 def observed(judged: DataFrame, name: str) -> DataFrame:

@@ -3,7 +3,9 @@
 Everything here is built from DataFrame functions.  Menus, footers and notices
 repeat on many pages of a host.  Lines are normalised and hashed, the
 distinct documents that hold each hash are counted per host, and lines above the
-limits are boilerplate.  A document with little else left is rejected.
+limits are boilerplate, unless the pages that hold them are mostly made of such
+lines: those are near copies of one page, and their text is not boilerplate.  A
+document with little else left is rejected.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.llm.joins import observed, sized
+from cartwise.llm.joins import observed, sized, stored
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -21,10 +23,15 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 MAX_SHARE = 0.005
 MAX_DOCS = 100
-MIN_SHAPES = 20
-MIN_USUAL_SHAPES = 5
+MIN_DOCS = 20
+MIN_USUAL_DOCS = 5
+MAX_COPIED = 0.5
 MIN_LEFT = 0.3
 
+# Working columns beside those of the documents, which may have any names.
+WORDS, LINES, MARKS = "_line_quality_words", "_line_quality_lines", "_line_quality_marks"
+BESIDE = ["_line_quality_host", "_line_quality_page", "_line_quality_frequent"]
+
 
 def words_of(text: Column) -> Column:
     """Runs of characters other than ASCII white space."""
@@ -73,54 +80,72 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.rlike(line, F.lit(f"[^{SPACES}]")))
-    return docs.withColumns({"_words": words_of(text), "_lines": lines}).withColumns({
-        "n_words": F.size("_words").cast("long"),
+    return docs.withColumns({WORDS: words_of(text), LINES: lines}).withColumns({
+        "n_words": F.size(WORDS).cast("long"),
         "word_chars": F.length(F.translate(text, SPACES, "")).cast("long"),
         "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": repeated_window_words(F.col("_words")).cast("long"),
-    }).drop("_words", "_lines")
+        "n_dup_lines": (F.size(LINES) - F.size(F.array_distinct(LINES))).cast("long"),
+        "n_repeat_words": repeated_window_words(F.col(WORDS)).cast("long"),
+    }).drop(WORDS, LINES)
 
 
-def line_hashes(text: Column) -> Column:
-    """Hash of each line, ignoring A-Z case, digits, punctuation and spacing; 0 for blank lines."""
+def line_marks(text: Column) -> Column:
+    """Hash ``h`` and length ``n`` of each line, ignoring A-Z case, digits, punctuation and spacing; blank lines have 0."""
     bare = F.translate(text, UPPER + SPACES.replace("\n", "") + "0123456789.,;:!?\"'()-", LOWER)
-    return F.transform(F.split(bare, "\n"), lambda line: F.when(line == "", F.lit(0)).otherwise(F.xxhash64(line)))
+    return F.transform(F.split(bare, "\n"), lambda line: F.struct(
+        F.when(line == "", F.lit(0)).otherwise(F.xxhash64(line)).alias("h"), F.length(line).alias("n")
+    ))
+
+
+def page_key(marks: Column) -> Column:
+    return F.xxhash64(marks)
 
 
 def distinct_pages(docs: DataFrame, host_col: str, text_col: str) -> DataFrame:
-    """Columns host, size and hashes (of the lines), once for all copies of a text on a host."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    """Columns host and marks (of the lines), once for all copies of a text on a host."""
     return docs.select(
-        F.col(host_col).alias("host"), F.length(text).alias("size"), line_hashes(text).alias("hashes")
+        F.col(host_col).alias("host"), line_marks(F.coalesce(F.col(text_col), F.lit(""))).alias("marks")
     ).distinct()
 
 
 def frequent_lines(
-    pages: DataFrame, *, max_share: float = MAX_SHARE, max_docs: int = MAX_DOCS, min_shapes: int = MIN_SHAPES,
-    min_usual_shapes: int = MIN_USUAL_SHAPES,
+    pages: DataFrame, *, max_share: float = MAX_SHARE, max_docs: int = MAX_DOCS, min_docs: int = MIN_DOCS,
+    min_usual_docs: int = MIN_USUAL_DOCS, max_copied: float = MAX_COPIED,
 ) -> DataFrame:
-    """Boilerplate lines of ``distinct_pages``: columns host and line (hash).
-
-    A line is boilerplate when more than ``max_share`` of its host's pages or
-    at least ``max_docs`` of them hold it, whatever the host's size, and these
-    have at least ``min_shapes`` shapes; for a line on more than half of the
-    host's pages, ``min_usual_shapes`` are enough.  A shape is one of 64
-    numbers made from the count of lines and, in steps of 32, of characters:
-    near copies of one page share it, so copying a page does not turn its text
-    into boilerplate.
+    """Boilerplate in ``distinct_pages``: columns host, page (key) and lines (hashes), for pages that have any.
+
+    A line repeats when at least ``max_docs`` pages of its host hold it,
+    whatever the host's size, or ``min_docs`` of them and more than
+    ``max_share`` of all, or ``min_usual_docs`` of them and more than half.  It
+    is boilerplate unless such lines make up more than ``max_copied`` of the
+    letters on the pages that hold it, on average: those pages are copies of
+    one page with small changes.
     """
-    shape = F.pmod(F.xxhash64(F.size("hashes"), F.floor(F.col("size") / 32)), F.lit(64)).cast("int")
-    lines = pages.select("host", shape.alias("shape"), F.explode(F.array_distinct("hashes")).alias("line"))
-    counts = lines.where("line <> 0").groupBy("host", "line").agg(
-        F.count("*").alias("n_docs"), F.bit_count(F.bit_or(F.expr("shiftleft(1L, shape)"))).alias("shapes")
-    ).where(F.col("shapes") >= min(min_shapes, min_usual_shapes))
+    letters = F.aggregate(F.array_distinct("marks"), F.lit(0), lambda total, line: total + line["n"])
+    lines = pages.select(
+        "host", page_key(F.col("marks")).alias("page"), letters.alias("letters"), F.inline(F.array_distinct("marks"))
+    ).where("h <> 0")
+    counts = lines.groupBy("host", "h").agg(F.count("*").alias("n_docs")).where(
+        F.col("n_docs") >= min(max_docs, min_docs, min_usual_docs)
+    )
     sizes = pages.groupBy(F.col("host").alias("_host")).agg(F.count("*").alias("_size"))
-    often = (F.col("n_docs") > F.col("_size") * max_share) | (F.col("n_docs") >= max_docs)
-    usual = (F.col("n_docs") * 2 > F.col("_size")) & (F.col("shapes") >= min_usual_shapes)
-    return counts.join(sizes, F.col("host").eqNullSafe(F.col("_host"))).where(
-        often & (F.col("shapes") >= min_shapes) | usual
-    ).select("host", "line")
+    share = F.col("n_docs") / F.col("_size")
+    repeats = (F.col("n_docs") >= max_docs) | ((F.col("n_docs") >= min_docs) & (share > max_share)) | (
+        (F.col("n_docs") >= min_usual_docs) & (share > 0.5)
+    )
+    repeated = sized(counts.join(sizes, F.col("host").eqNullSafe(F.col("_host"))).where(repeats).select(
+        F.col("host").alias("_host"), F.col("h").alias("_h")
+    ))
+    held = stored(lines.join(repeated, F.col("host").eqNullSafe(F.col("_host")) & (F.col("h") == F.col("_h"))).groupBy(
+        "host", "page"
+    ).agg(F.collect_list("h").alias("lines"), (F.sum("n") / F.first("letters")).alias("copied")))
+    each = held.select("host", "page", "copied", F.explode("lines").alias("h"))
+    boilerplate = sized(each.groupBy(F.col("host").alias("_host"), F.col("h").alias("_h")).agg(
+        F.avg("copied").alias("_copied")
+    ).where(F.col("_copied") <= max_copied).drop("_copied"))
+    return each.join(boilerplate, F.col("host").eqNullSafe(F.col("_host")) & (F.col("h") == F.col("_h"))).groupBy(
+        "host", "page"
+    ).agg(F.collect_list("h").alias("lines"))
 
 
 def judge_documents(
@@ -134,25 +159,22 @@ def judge_documents(
     Of the rest, a document is kept if lines below the limits hold at least
     ``min_left`` of its letters.  Null texts count as empty and fail; null
     hosts form one host; copies of a text on one host count as one document.
+    Other columns stay as they are; those named like a result are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    pages = distinct_pages(docs, host_col, text_col)
-    frequent = frequent_lines(pages, **limits).toDF("_host", "_line")
-    page = F.xxhash64("size", "hashes")
-    found = sized(pages.select("host", page.alias("page"), F.explode(F.array_distinct("hashes")).alias("line")).join(
-        frequent, F.col("host").eqNullSafe(F.col("_host")) & (F.col("line") == F.col("_line"))
-    ).groupBy(F.col("host").alias("_host"), F.col("page").alias("_page")).agg(F.collect_list("line").alias("_frequent")))
-    counted = text_counts(docs, text_col).withColumn("_hashes", line_hashes(text)).join(
-        found, F.col(host_col).eqNullSafe(F.col("_host")) & (F.xxhash64(F.length(text), "_hashes") == F.col("_page")), "left"
-    ).withColumn("_found", F.col("_frequent").isNotNull())
+    found = sized(frequent_lines(distinct_pages(docs, host_col, text_col), **limits).toDF(*BESIDE), items=BESIDE[2])
+    host, page, frequent = map(F.col, BESIDE)
+    counted = text_counts(docs, text_col).withColumn(MARKS, line_marks(text)).join(
+        found, F.col(host_col).eqNullSafe(host) & (page_key(F.col(MARKS)) == page), "left"
+    )
     rare = F.filter(
-        F.arrays_zip(F.split(text, "\n").alias("line"), F.col("_hashes").alias("h")),
-        lambda pair: ~F.array_contains(F.col("_frequent"), pair["h"]),
+        F.arrays_zip(F.split(text, "\n").alias("line"), F.col(MARKS)["h"].alias("h")),
+        lambda pair: ~F.array_contains(frequent, pair["h"]),
     )
-    clean = F.when(F.col("_found"), F.array_join(rare["line"], "\n")).otherwise(text)
+    clean = F.when(frequent.isNotNull(), F.array_join(rare["line"], "\n")).otherwise(text)
     base_failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     )
     judged = counted.withColumns({"clean_text": clean, "base_failed": base_failed})
-    left = ~F.col("_found") | (F.length(F.translate("clean_text", SPACES, "")) >= min_left * F.col("word_chars"))
-    return observed(judged.withColumn("kept", ~F.col("base_failed") & left).drop("_host", "_page", "_frequent", "_hashes", "_found"), "quality rules")
+    left = frequent.isNull() | (F.length(F.translate("clean_text", SPACES, "")) >= min_left * F.col("word_chars"))
+    return observed(judged.withColumn("kept", ~F.col("base_failed") & left).drop(MARKS, *BESIDE), "quality rules")
