@@ -95,7 +95,7 @@ def phrase_matches(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:
     joined = docs.withColumn("_joined", F.concat(F.lit(" "), F.array_join("_words", " ")))
     found = []
     for phrase, label in phrases.items():
-        around = F.split("_joined", f" {phrase}(?= |$)")
+        around = F.split("_joined", f" {phrase}(?= |\\z)")
         last = F.size("_words") - _count_words(F.element_at(around, -1)) - len(phrase.split())
         found.append(F.when(F.contains("_joined", F.lit(f" {phrase}")), F.struct(
             F.lit(label).alias("label"), (F.size(around) - 1).cast("long").alias("n"),
@@ -141,11 +141,17 @@ def notice_spans(
     # optimizer from hashing all words again in a filter below it.
     some = F.get(F.transform(F.array(hashes), lambda h: F.when(F.arrays_overlap(h, known), h)), F.lit(0))
     rolled = docs.select(
-        "_id", "_text", "_words", F.posexplode_outer(F.when(F.size("_words") >= gram, some)).alias("at", "hash")
+        "_id", "_text", F.posexplode_outer(F.when(F.size("_words") >= gram, some)).alias("at", "hash")
     )
-    votes = rolled.join(F.broadcast(grams), "hash").where(
-        F.array_join(F.slice("_words", F.col("at") + 1, gram), " ") == F.col("gram")
+    # Only places and hashes are exploded; the words at the few that match are read from the document again.
+    matches = rolled.join(F.broadcast(grams), "hash").groupBy(F.col("_id").alias("_id2"), F.col("_text").alias("_text2")).agg(
+        F.collect_set(F.struct("at", "gram", "notice", "label", "size", "place")).alias("_matches")
     )
+    votes = docs.join(
+        sized(matches, items="_matches"), F.col("_id").eqNullSafe(F.col("_id2")) & (F.col("_text") == F.col("_text2"))
+    ).select("_id", "_text", F.inline(F.filter(
+        "_matches", lambda m: F.array_join(F.slice("_words", m["at"] + 1, gram), " ") == m["gram"]
+    )))
     document = ["_id", "_text", "notice", "label", "size"]
     diagonals = votes.groupBy(*document, (F.col("at") - F.col("place")).alias("diagonal")).agg(
         F.collect_set("place").alias("places"), F.min("at").alias("start"), (F.max("at") + gram).alias("end")
