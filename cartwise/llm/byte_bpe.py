@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.llm.text import small_batches
+from cartwise.llm.text import small_batches, trimmed
 
 # Contractions, then letters, digits or other signs with the space before them, then white space.
 WORD_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -282,7 +282,7 @@ def encode_texts(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = _coders(ranks_file)
-        for batch in small_batches(batches, 1):
+        for batch in trimmed(small_batches(batches, 1)):
             ids = [encoder.encode(text.as_py()) for text in batch.column(1)]
             columns = [batch.column(0), pa.array(ids, pa.binary())]
             if with_decoded:

@@ -27,13 +27,15 @@ from pyspark.sql import functions as F
 
 from cartwise.llm.components import connected_components
 from cartwise.llm.joins import sized, stored
-from cartwise.llm.text import WordHasher, gram_hashes, mix, small_batches
+from cartwise.llm.text import WordHasher, gram_hashes, mix, release_memory, small_batches, trimmed
 
 WORDS = 5
 PERCENT = 80
 COMMON_DOCS = 20
 MAX_COMMON = 200_000
 TILE = 2_000
+ROW_GRAMS = 2_000
+COMPARED = 1 << 19
 BUCKET_ROWS = 20_000
 BROADCAST_ROWS = 500_000
 
@@ -79,9 +81,17 @@ def common_shingles(docs: DataFrame, text_col: str, words: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in batches:
-            sets = {grams.tobytes(): grams for grams in shingle_sets(batch.column(0), hasher, words)}
-            grams = np.sort(np.concatenate([np.empty(0, np.uint64), *sets.values()]))
+        for batch in trimmed(batches):
+            seen, sets = set(), [np.empty(0, np.uint64)]
+            for part in small_batches([batch], 0):
+                for grams in shingle_sets(part.column(0), hasher, words):
+                    key = hash(grams.tobytes())
+                    if key not in seen:
+                        seen.add(key)
+                        sets.append(grams)
+            grams = np.concatenate(sets)
+            del sets
+            grams.sort()
             first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
             times = np.diff(np.append(first, len(grams)))
             often = times >= 3
@@ -101,7 +111,7 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, words: int, percent:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, common = WordHasher(), shared.value
-        for batch in small_batches(batches, 2):
+        for batch in trimmed(small_batches(batches, 2)):
             sets = shingle_sets(batch.column(2), hasher, words)
             prefixes = []
             for grams in sets:
@@ -181,12 +191,13 @@ def links(near: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
         others = np.flatnonzero(near[i, i + 1:] & (labels[i + 1:] != labels[i])) + i + 1
         if not len(others):
             continue
-        joined = np.concatenate([sets[j] for j in others])
-        found = grams[np.minimum(np.searchsorted(grams, joined), len(grams) - 1)] == joined
-        overlap = np.add.reduceat(found, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
-        linked = others[100 * overlap >= percent * (sizes[others] + sizes[i] - overlap)]
-        if len(linked):
-            labels[np.isin(labels, labels[linked])] = labels[i]
+        for part in np.split(others, np.flatnonzero(np.diff(np.cumsum(sizes[others]) // COMPARED)) + 1):
+            joined = np.concatenate([sets[j] for j in part])
+            found = grams[np.minimum(np.searchsorted(grams, joined), len(grams) - 1)] == joined
+            overlap = np.add.reduceat(found, np.cumsum(sizes[part]) - sizes[part], dtype=np.int64)
+            linked = part[100 * overlap >= percent * (sizes[part] + sizes[i] - overlap)]
+            if len(linked):
+                labels[np.isin(labels, labels[linked])] = labels[i]
     return labels
 
 
@@ -211,6 +222,7 @@ def join_tiles(tiles: DataFrame, rows: int, components: Callable[[pd.DataFrame],
         result = pd.DataFrame({
             "node": np.concatenate([node[:0], *found]), "root": np.concatenate([node[:0], *roots])
         })
+        release_memory()
         return result[result["node"] != result["root"]]
 
     bucket = F.pmod(F.xxhash64("tile", F.lit(1)), F.lit(buckets))
@@ -244,17 +256,19 @@ def exact_components(
 ) -> DataFrame:
     """Columns node and root: components of classes by exact similarity."""
     candidates = stored(candidates)
-    sizes = candidates.groupBy(F.col("root").alias("_root")).agg(F.count("*").alias("size"))
-    wanted = sized(candidates.join(sizes, F.col("root") == F.col("_root")).join(
-        classes.select(F.col("node").alias("_node"), "first_id", "text_hash"), F.col("node") == F.col("_node")
-    ).select("node", F.col("root").alias("grp"), "size", "first_id", "text_hash"), BROADCAST_ROWS)
+    members = stored(candidates.join(
+        classes.select(F.col("node").alias("_node"), "first_id", "text_hash", "n"), F.col("node") == F.col("_node")
+    ).select("node", F.col("root").alias("grp"), "first_id", "text_hash", "n"))
+    # A member with many n-grams takes the room of several.
+    sizes = members.groupBy(F.col("grp").alias("_root")).agg(F.sum(F.ceil(F.col("n") / ROW_GRAMS)).alias("size"))
+    wanted = sized(members.join(sizes, F.col("grp") == F.col("_root")).drop("_root", "n"), BROADCAST_ROWS)
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("text")).join(
         wanted, F.col("_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("text_hash"))
     ).select("node", "grp", "size", "text")
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in small_batches(batches, 3):
+        for batch in trimmed(small_batches(batches, 3)):
             sets = shingle_sets(batch.column(3), hasher, words)
             yield pa.RecordBatch.from_arrays([
                 *batch.columns[:3], pa.array([len(grams) for grams in sets], pa.int64()),

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartwise.config import checkpoint_dir
+from cartwise.llm.text import small_batches, trimmed
 
 END_OF_DOCUMENT = 0
 GROUP_PIECES = 20_000
@@ -64,7 +65,7 @@ class TokenBytes(dict):
     the space before it.  Other texts are tokenized whole.
     """
 
-    def __init__(self, tokenizer_file: str, limit: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, limit: int = 250_000):
         super().__init__()
         self.limit = limit
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -110,7 +111,7 @@ def token_pieces(
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _token_bytes(tokenizer_file)
-        for batch in batches:
+        for batch in trimmed(small_batches(batches, 1)):
             source, piece, start, length, crc, ids = [], [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
                 data = encoder.encode(text.as_py()) + END_OF_DOCUMENT.to_bytes(4, "little")

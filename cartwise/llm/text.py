@@ -6,6 +6,7 @@ lower-cased and ASCII separators replaced without touching other letters.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -65,6 +66,22 @@ def small_batches(batches: Iterable[pa.RecordBatch], text: int, max_bytes: int =
             start = end
 
 
+def trimmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches; after the last one, memory that the task has freed goes back to the system.
+
+    Workers live on between tasks, and what they keep adds up with the JVM's heap.
+    """
+    yield from batches
+    release_memory()
+
+
+def release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     """base**0, base**1, ... modulo 2**64."""
     powers = np.full(count, base, np.uint64)
