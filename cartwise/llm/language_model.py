@@ -17,7 +17,7 @@ segments, and scored in as many passes as it takes for each part of it to fit
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,14 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.llm.joins import stored
-from cartwise.llm.text import WordHasher, mix, small_batches
+from cartwise.llm.text import WordHasher, mix, release_memory, small_batches, trimmed
 
 END = np.uint64(1)
 ADDED = 0.1
 PAIR_SHARE = 0.3
 MAX_WORDS = 500_000
-MAX_FILTER_BYTES = 128 << 20
-SEGMENT_TOKENS = 4_000_000
+MAX_FILTER_BYTES = 96 << 20
+SEGMENT_TOKENS = 1_000_000
 BITS_PER_ENTRY = 10
 PROBES = 6
 # Count that each level stands for: level 1 is a single occurrence, level k about the middle of 2**(k-1) to 2**k.
@@ -46,6 +46,11 @@ def tokens(texts: pa.Array, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray]
     return np.insert(hashes, bounds[1:], END), bounds + np.arange(len(bounds))
 
 
+def in_parts(batch: pa.RecordBatch, use: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
+    """Values of all texts in the first column, worked out on a few MB at a time."""
+    return np.concatenate([np.empty(0, np.uint64), *[use(part.column(0)) for part in small_batches([batch], 0)]])
+
+
 def pair_hashes(words: np.ndarray) -> np.ndarray:
     """Hash of each token with the one before it; the first follows an end token."""
     before = np.append(END, words[:-1])
@@ -115,8 +120,8 @@ def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in batches:
-            words, times = counted(tokens(batch.column(0), hasher)[0])
+        for batch in trimmed(batches):
+            words, times = counted(in_parts(batch, lambda texts: tokens(texts, hasher)[0]))
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], names=["word", "n"])
 
     return docs.select(F.col(text_col).cast("string")).mapInArrow(count, "word long, n long").groupBy("word").agg(
@@ -140,8 +145,8 @@ def filter_segments(docs: DataFrame, text_col: str, n_segments: int) -> DataFram
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in batches:
-            pairs, times = counted(pair_hashes(tokens(batch.column(0), hasher)[0]))
+        for batch in trimmed(batches):
+            pairs, times = counted(in_parts(batch, lambda texts: pair_hashes(tokens(texts, hasher)[0])))
             borders = np.searchsorted(PairFilter.segment_of(pairs, n_segments), np.arange(n_segments + 1))
             parts = [(pairs[a:b], times[a:b]) for a, b in zip(borders, borders[1:])]
             yield pa.RecordBatch.from_arrays([
@@ -161,6 +166,7 @@ def filter_segments(docs: DataFrame, text_col: str, n_segments: int) -> DataFram
         first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)])
         sums = np.add.reduceat(times, first) if len(first) else times
         bits = PairFilter.build_segment(pairs[first], sums)
+        release_memory()
         return pd.DataFrame({"segment": [key[0]], "bits": [bits.tobytes()]})
 
     collected = docs.select(F.col(text_col).cast("string")).mapInArrow(
@@ -221,7 +227,7 @@ def score_texts(
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hasher = WordHasher()
             known_words, known_counts = table.value
-            for batch in small_batches(batches, 2):
+            for batch in trimmed(small_batches(batches, 2)):
                 words, bounds = tokens(batch.column(2), hasher)
                 distinct, place = np.unique(words, return_inverse=True)
                 found = np.minimum(np.searchsorted(known_words, distinct), max(len(known_words) - 1, 0))
