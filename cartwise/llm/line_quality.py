@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.llm.joins import observed, sized, stored
+from cartwise.llm.joins import BROADCAST_ROWS, observed, sized, stored
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -27,6 +27,7 @@ MIN_DOCS = 20
 MIN_USUAL_DOCS = 5
 MAX_COPIED = 0.5
 MIN_LEFT = 0.3
+MAX_HOST_LINES = 1_000
 
 # Working columns beside those of the documents, which may have any names.
 WORDS, LINES, MARKS = "_line_quality_words", "_line_quality_lines", "_line_quality_marks"
@@ -108,11 +109,19 @@ def distinct_pages(docs: DataFrame, host_col: str, text_col: str) -> DataFrame:
     ).distinct()
 
 
+def lines_of(pages: DataFrame) -> DataFrame:
+    """Columns host, page (key), letters (of all its lines), h and n: each distinct line of a page that is not blank."""
+    letters = F.aggregate(F.array_distinct("marks"), F.lit(0), lambda total, line: total + line["n"])
+    return pages.select(
+        "host", page_key(F.col("marks")).alias("page"), letters.alias("letters"), F.inline(F.array_distinct("marks"))
+    ).where("h <> 0")
+
+
 def frequent_lines(
     pages: DataFrame, *, max_share: float = MAX_SHARE, max_docs: int = MAX_DOCS, min_docs: int = MIN_DOCS,
     min_usual_docs: int = MIN_USUAL_DOCS, max_copied: float = MAX_COPIED,
 ) -> DataFrame:
-    """Boilerplate in ``distinct_pages``: columns host, page (key) and lines (hashes), for pages that have any.
+    """Boilerplate in ``distinct_pages``: columns host and h (hash of the line).
 
     A line repeats when at least ``max_docs`` pages of its host hold it,
     whatever the host's size, or ``min_docs`` of them and more than
@@ -121,10 +130,7 @@ def frequent_lines(
     letters on the pages that hold it, on average: those pages are copies of
     one page with small changes.
     """
-    letters = F.aggregate(F.array_distinct("marks"), F.lit(0), lambda total, line: total + line["n"])
-    lines = pages.select(
-        "host", page_key(F.col("marks")).alias("page"), letters.alias("letters"), F.inline(F.array_distinct("marks"))
-    ).where("h <> 0")
+    lines = lines_of(pages)
     counts = lines.groupBy("host", "h").agg(F.count("*").alias("n_docs")).where(
         F.col("n_docs") >= min(max_docs, min_docs, min_usual_docs)
     )
@@ -136,21 +142,18 @@ def frequent_lines(
     repeated = sized(counts.join(sizes, F.col("host").eqNullSafe(F.col("_host"))).where(repeats).select(
         F.col("host").alias("_host"), F.col("h").alias("_h")
     ))
-    held = stored(lines.join(repeated, F.col("host").eqNullSafe(F.col("_host")) & (F.col("h") == F.col("_h"))).groupBy(
+    held = lines.join(repeated, F.col("host").eqNullSafe(F.col("_host")) & (F.col("h") == F.col("_h"))).groupBy(
         "host", "page"
-    ).agg(F.collect_list("h").alias("lines"), (F.sum("n") / F.first("letters")).alias("copied")))
-    each = held.select("host", "page", "copied", F.explode("lines").alias("h"))
-    boilerplate = sized(each.groupBy(F.col("host").alias("_host"), F.col("h").alias("_h")).agg(
-        F.avg("copied").alias("_copied")
-    ).where(F.col("_copied") <= max_copied).drop("_copied"))
-    return each.join(boilerplate, F.col("host").eqNullSafe(F.col("_host")) & (F.col("h") == F.col("_h"))).groupBy(
-        "host", "page"
-    ).agg(F.collect_list("h").alias("lines"))
+    ).agg(F.collect_list("h").alias("lines"), (F.sum("n") / F.first("letters")).alias("copied"))
+    return held.select("host", "copied", F.explode("lines").alias("h")).groupBy("host", "h").agg(
+        F.avg("copied").alias("copied")
+    ).where(F.col("copied") <= max_copied).drop("copied")
 
 
 def judge_documents(
     docs: DataFrame, *, host_col: str = "source", text_col: str = "text", min_words: int = 50,
-    max_repeat_percent: int = 50, min_left: float = MIN_LEFT, **limits: float,
+    max_repeat_percent: int = 50, min_left: float = MIN_LEFT, max_host_lines: int = MAX_HOST_LINES,
+    **limits: float,
 ) -> DataFrame:
     """Add the text counts, base_failed, kept and clean_text (frequent lines removed).
 
@@ -162,19 +165,31 @@ def judge_documents(
     Other columns stay as they are; those named like a result are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    found = sized(frequent_lines(distinct_pages(docs, host_col, text_col), **limits).toDF(*BESIDE), items=BESIDE[2])
+    pages = distinct_pages(docs, host_col, text_col)
+    boilerplate = stored(frequent_lines(pages, **limits))
     host, page, frequent = map(F.col, BESIDE)
-    counted = text_counts(docs, text_col).withColumn(MARKS, line_marks(text)).join(
-        found, F.col(host_col).eqNullSafe(host) & (page_key(F.col(MARKS)) == page), "left"
-    )
+    by_host = boilerplate.groupBy("host").agg(F.collect_list("h").alias("lines"))
+    n_hosts, most = by_host.agg(F.count("*"), F.coalesce(F.max(F.size("lines")), F.lit(0))).first()
+    same_host = F.col(host_col).eqNullSafe(host)
+    marked = text_counts(docs, text_col).withColumn(MARKS, line_marks(text))
+    if most <= max_host_lines and n_hosts * most <= BROADCAST_ROWS:
+        found = F.broadcast(by_host.select("host", F.lit(None).alias("page"), "lines").toDF(*BESIDE))
+        counted = marked.join(found, same_host, "left")
+    else:  # too many lines to look for in every document: find the pages that hold them first
+        found = sized(lines_of(pages).join(
+            boilerplate.toDF("_host", "_h"), F.col("host").eqNullSafe(F.col("_host")) & (F.col("h") == F.col("_h"))
+        ).groupBy("host", "page").agg(F.collect_list("h").alias("lines")).toDF(*BESIDE), items=BESIDE[2])
+        counted = marked.join(found, same_host & (page_key(F.col(MARKS)) == page), "left")
+    counted = counted.withColumn(BESIDE[2], F.array_intersect(F.col(MARKS)["h"], frequent))
+    has_any = F.coalesce(F.size(frequent) > 0, F.lit(False))
     rare = F.filter(
         F.arrays_zip(F.split(text, "\n").alias("line"), F.col(MARKS)["h"].alias("h")),
         lambda pair: ~F.array_contains(frequent, pair["h"]),
     )
-    clean = F.when(frequent.isNotNull(), F.array_join(rare["line"], "\n")).otherwise(text)
+    clean = F.when(has_any, F.array_join(rare["line"], "\n")).otherwise(text)
     base_failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     )
     judged = counted.withColumns({"clean_text": clean, "base_failed": base_failed})
-    left = frequent.isNull() | (F.length(F.translate("clean_text", SPACES, "")) >= min_left * F.col("word_chars"))
+    left = ~has_any | (F.length(F.translate("clean_text", SPACES, "")) >= min_left * F.col("word_chars"))
     return observed(judged.withColumn("kept", ~F.col("base_failed") & left).drop(MARKS, *BESIDE), "quality rules")

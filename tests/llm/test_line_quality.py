@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartwise.llm import line_quality
@@ -72,9 +73,10 @@ def expected(rows, max_share=0.005, max_docs=100, min_docs=20, min_usual=5, max_
     return found
 
 
-def test_lines_are_judged_by_the_documents_that_hold_them(spark):
+@pytest.mark.parametrize("max_host_lines", [1000, 0])
+def test_lines_are_judged_by_the_documents_that_hold_them(spark, max_host_lines):
     rows = corpus()
-    judged = line_quality.judge_documents(spark.createDataFrame(rows, SCHEMA).repartition(5))
+    judged = line_quality.judge_documents(spark.createDataFrame(rows, SCHEMA).repartition(5), max_host_lines=max_host_lines)
     assert judged.columns[:6] == ["doc_id", "source", "text", "_frequent", "host", "lines"]
     found = {r.doc_id: (r.clean_text, r.kept) for r in judged.collect()}
     wanted = expected(rows)
