@@ -10,7 +10,8 @@ typed, key-checked frames every analytic job starts from:
 * ``lines``: the typed order_products table (four columns of ``basket``).
 
 Nothing runs until an action; each property is one logical plan that Catalyst
-prunes to the columns a job uses.
+prunes to the columns a job uses.  ``LoadedBasket`` has the same properties, read
+from the tables of an earlier load, so jobs on it clean and join nothing.
 """
 
 from __future__ import annotations
@@ -62,3 +63,13 @@ class BasketData:
     @property
     def lines(self) -> DataFrame:
         return cleaning.order_lines(self.basket)
+
+
+class LoadedBasket:
+    """The tables that a load wrote under ``folder``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.departments, self.aisles, self.products, self.orders, self.lines, self.basket = [
+            spark.read.parquet(f"{folder.rstrip('/')}/{name}")
+            for name in ("departments", "aisles", "products", "orders", "order_products", "basket")
+        ]
