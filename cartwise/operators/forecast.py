@@ -37,6 +37,12 @@ def sku_time_features(sales: DataFrame, max_lag: int = 4) -> DataFrame:
     Lags and lead use the dense series; each product's first window is then
     dropped.
     """
+    features = dense_features(sales, max_lag)
+    return features.filter(F.col("window_id") > F.col("_lo")).drop("_lo")
+
+
+def dense_features(sales: DataFrame, max_lag: int) -> DataFrame:
+    """The features of all windows, with each product's first window as ``_lo``."""
     span = sales.groupBy("product_id").agg(F.min("window_id").alias("_lo"), F.max("window_id").alias("_hi"))
     dense = span.select("product_id", F.explode(F.sequence("_lo", "_hi")).alias("window_id"), "_lo")
     series = dense.join(sales, ["product_id", "window_id"], "left").withColumn(
@@ -50,8 +56,8 @@ def sku_time_features(sales: DataFrame, max_lag: int = 4) -> DataFrame:
         "rolling_mean_3", (F.col("lag_1") + F.col("lag_2") + F.col("lag_3")).cast("double") / F.lit(3.0)
     )
     cols = ["product_id", "window_id", "units_sold", *[f"lag_{k}" for k in range(1, max_lag + 1)],
-            "rolling_mean_3", "lead_1"]
-    return out.filter(F.col("window_id") > F.col("_lo")).select(*cols)
+            "rolling_mean_3", "lead_1", "_lo"]
+    return out.select(*cols)
 
 
 def sku_window_heatmap(lines: DataFrame, sales: DataFrame, top_n: int = 40, windows: int | None = None) -> DataFrame:
@@ -88,7 +94,7 @@ def split_by_product(features: DataFrame, sample_size: int | None = None, seed:
     return ranked.select("product_id", F.when(train, F.lit("train")).otherwise(F.lit("test")).alias("split"))
 
 
-def aisle_smoothed_forecast(features: DataFrame, products: DataFrame, prior_weight: float = 3.0) -> DataFrame:
+def aisle_smoothed_forecast(sales: DataFrame, products: DataFrame, prior_weight: float = 3.0) -> DataFrame:
     """Next-window demand per SKU shrunk toward its aisle's mean per window.
 
     sku_forecast is the SKU's mean over the last three windows that it has
@@ -96,16 +102,19 @@ def aisle_smoothed_forecast(features: DataFrame, products: DataFrame, prior_weig
     aisle forecast is the mean of that over the aisle's SKUs in the same
     window.  With n = windows of history seen so far (at most 3), the
     smoothed forecast is (n * sku + k * aisle) / (n + k) for prior weight k,
-    so young series lean on their aisle and mature ones on themselves.
+    so young series lean on their aisle and mature ones on themselves.  Rows
+    start with each product's second window; the first one counts in its means.
     """
-    j = features.join(products.select("product_id", "aisle_id"), "product_id")
+    j = dense_features(sales, 3).join(products.select("product_id", "aisle_id"), "product_id")
     first = Window.partitionBy("product_id").orderBy("window_id")
-    j = j.withColumn("_recent", F.avg("units_sold").over(first.rowsBetween(-2, 0)))
+    j = j.withColumns({
+        "_recent": F.avg("units_sold").over(first.rowsBetween(-2, 0)),
+        "_n": F.least(F.row_number().over(first), F.lit(3)).cast("double"),
+    }).filter(F.col("window_id") > F.col("_lo"))
     aisle = j.groupBy("aisle_id", "window_id").agg(
         F.avg("_recent").alias("aisle_forecast"), F.count(F.lit(1)).alias("aisle_skus")
     )
-    seen = F.least(F.row_number().over(first), F.lit(3)).cast("double")
-    out = j.join(aisle, ["aisle_id", "window_id"]).withColumn("_n", seen)
+    out = j.join(aisle, ["aisle_id", "window_id"])
     k = F.lit(float(prior_weight))
     smoothed = (F.col("_n") * F.col("_recent") + k * F.col("aisle_forecast")) / (F.col("_n") + k)
     return out.select(

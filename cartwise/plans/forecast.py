@@ -34,7 +34,7 @@ def split_by_product(spark: SparkSession, data_dir: str, sample_size: int = 2000
 def aisle_smoothed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKU demand forecast shrunk toward its aisle's mean demand per window."""
     b = BasketData.read(spark, data_dir)
-    return fc.aisle_smoothed_forecast(fc.sku_time_features(fc.sku_window_sales(b.basket)), b.products)
+    return fc.aisle_smoothed_forecast(fc.sku_window_sales(b.basket), b.products)
 
 
 SWS_CTE = """,

@@ -6,7 +6,7 @@
 * forecast: next-window units per SKU from lag features.
 
 Fitted models and their metrics go to ``<output>/models/<name>``; inputs are
-written to ``<output>/work/<name>`` before fitting.
+written to a new folder under ``<output>/work/<name>`` before fitting.
 """
 
 from __future__ import annotations
@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window
 
-from cartwise.config import export_name, output_path
+from cartwise.config import export_name, output_path, run_path
 from cartwise.operators import churn as ch
 from cartwise.operators import forecast as fc
 from cartwise.operators import models as ml
 from cartwise.operators import recommender as rc
 from cartwise.plans.basket import BasketData
 from cartwise.plans.recommender import features_frame
+from cartwise.sources.csv_folder import exists
 
 RECOMMENDER_FEATURES = rc.FEATURES
 CHURN_FEATURES = ("observed_orders", "recency", "avg_items_per_order", "recency_x_avg_items")
@@ -37,7 +38,8 @@ def _model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def _work(spark: SparkSession, data_dir: str, name: str) -> str:
-    return output_path(spark, "work", export_name(data_dir), name)
+    """New folder for one run's data or scores, so that earlier results stay readable."""
+    return run_path(spark, data_dir, f"work/{name}")
 
 
 def _recommender_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +68,9 @@ def recommender_topk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the export's current feature rows with the saved recommender; top 10 per snapshot ranked."""
     path = _model_dir(spark, data_dir, "recommender")
-    try:
-        model = ml.load(path)
-    except Exception:
+    if not exists(spark, path):
         train_recommender(spark, data_dir)
-        model = ml.load(path)
+    model = ml.load(path)
     data = features_frame(BasketData.read(spark, data_dir))
     scored = ml.probability(model, data, "score")
     rank = F.row_number().over(Window.partitionBy("user_id", "snapshot_order_number")

@@ -144,3 +144,12 @@ def test_aisle_smoothed_forecast_between_sku_and_aisle(spark, sf001):
     for r in rows[:5000]:
         lo, hi = sorted([r.sku_forecast, r.aisle_forecast])
         assert lo - 1e-9 <= r.smoothed_forecast <= hi + 1e-9
+
+
+def test_smoothed_forecast_counts_the_first_window(spark):
+    from cartwise.operators.forecast import aisle_smoothed_forecast
+    sales = spark.createDataFrame([(0, 1, 8), (1, 1, 2), (2, 1, 5), (3, 1, 2)], "window_id long, product_id long, units_sold long")
+    products = spark.createDataFrame([(1, 7)], "product_id long, aisle_id long")
+    rows = {r.window_id: r for r in aisle_smoothed_forecast(sales, products).collect()}
+    assert {w: r.sku_forecast for w, r in rows.items()} == {1: 5.0, 2: 5.0, 3: 3.0}
+    assert {w: r.actual_next for w, r in rows.items()} == {1: 5, 2: 2, 3: 0}

@@ -41,7 +41,7 @@ def test_recommender_quality_and_output(spark, sf001, rec):
     assert len(rec) > 0
     assert rec.score.between(0, 1).all()
     auc = _auc(rec.label_next, rec.score)
-    feats = spark.read.parquet(jobs._work(spark, sf001, "recommender")).filter("split = 'test'").toPandas()
+    feats = jobs._recommender_data(spark, sf001).filter("split = 'test'").toPandas()
     assert len(feats) == len(rec)
     base = _auc(feats.label_next, feats.global_order_count)
     assert auc > 0.5 and auc >= base - 0.02
@@ -83,7 +83,7 @@ def test_churn_ltv_and_calibration(spark, sf001):
         assert cal[b].rows == len(g)
         assert math.isclose(cal[b].fraction_positive, (g.churn_label == 1).mean(), rel_tol=1e-9)
     ltv = jobs.train_ltv(spark, sf001)
-    data = spark.read.parquet(jobs._work(spark, sf001, "churn"))
+    data = jobs._churn_data(spark, sf001)
     err = ml.regression_error(ltv).first()
     assert err.mse < jobs.baseline_mse(data.filter("split = 'train'"), ltv, "items_next_n_days")
     assert math.isclose(err.rmse, math.sqrt(err.mse))
@@ -98,7 +98,7 @@ def test_forecast_error_backtest_and_importance(spark, sf001):
     smape = np.where(den == 0, 0.0, 2 * (a - p).abs() / den.where(den != 0, 1)).mean()
     assert math.isclose(err.smape, smape, rel_tol=1e-9)
     assert math.isclose(err.mse, ((a - p) ** 2).mean(), rel_tol=1e-9)
-    feats = spark.read.parquet(jobs._work(spark, sf001, "forecast"))
+    feats = jobs._forecast_data(spark, sf001)
     from cartwise.operators.forecast import split_by_product
     train_ids = split_by_product(feats).filter("split = 'train'")
     assert err.mse < jobs.baseline_mse(feats.join(train_ids, "product_id"), fc, "lead_1")
