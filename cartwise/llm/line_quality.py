@@ -111,10 +111,10 @@ def distinct_pages(docs: DataFrame, host_col: str, text_col: str) -> DataFrame:
 
 def lines_of(pages: DataFrame) -> DataFrame:
     """Columns host, page (key), letters (of all its lines), h and n: each distinct line of a page that is not blank."""
-    letters = F.aggregate(F.array_distinct("marks"), F.lit(0), lambda total, line: total + line["n"])
-    return pages.select(
-        "host", page_key(F.col("marks")).alias("page"), letters.alias("letters"), F.inline(F.array_distinct("marks"))
-    ).where("h <> 0")
+    # What belongs to the page is worked out before its lines become rows, not once per line.
+    return pages.select("host", page_key(F.col("marks")).alias("page"), F.array_distinct("marks").alias("lines")).select(
+        "host", "page", F.aggregate("lines", F.lit(0), lambda total, line: total + line["n"]).alias("letters"), "lines"
+    ).select("host", "page", "letters", F.inline("lines")).where("h <> 0")
 
 
 def frequent_lines(
