@@ -165,7 +165,7 @@ def judge_documents(
     Other columns stay as they are; those named like a result are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    pages = distinct_pages(docs, host_col, text_col)
+    pages = stored(distinct_pages(docs, host_col, text_col))  # read several times below
     boilerplate = stored(frequent_lines(pages, **limits))
     host, page, frequent = map(F.col, BESIDE)
     by_host = boilerplate.groupBy("host").agg(F.collect_list("h").alias("lines"))
