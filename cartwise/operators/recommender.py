@@ -101,10 +101,14 @@ def negative_sample(sample: DataFrame, n_neg: int = 3, seed: int = 42) -> DataFr
     return pos.unionByName(kept)
 
 
-def recommender_features(sampled: DataFrame) -> DataFrame:
-    bounds = sampled.agg(
-        F.struct(F.min("global_order_count").alias("lo"), F.max("global_order_count").alias("hi"))
-    ).scalar()
+def popularity_limits(rows: DataFrame) -> DataFrame:
+    """One row with lo and hi: the least and most popular product's order count in ``rows``."""
+    return rows.agg(F.min("global_order_count").alias("lo"), F.max("global_order_count").alias("hi"))
+
+
+def recommender_features(sampled: DataFrame, limits: DataFrame | None = None) -> DataFrame:
+    """Feature rows; pass the :func:`popularity_limits` of the training rows to score others like them."""
+    bounds = (popularity_limits(sampled) if limits is None else limits).select(F.struct("lo", "hi")).scalar()
     j = sampled.select("*", bounds.getField("lo").alias("_lo"), bounds.getField("hi").alias("_hi"))
     span = F.when(F.col("_hi") == F.col("_lo"), F.lit(1.0)).otherwise((F.col("_hi") - F.col("_lo")).cast("double"))
     pop = (F.col("global_order_count") - F.col("_lo")).cast("double") / span
@@ -117,6 +121,12 @@ def recommender_features(sampled: DataFrame) -> DataFrame:
     return out.fillna(0)
 
 
+def top_products(scored: DataFrame, top_k: int) -> DataFrame:
+    """The ``top_k`` rows of each user by score, then product, with their rank from 1 in ``rec_rank``."""
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("score").desc(), "product_id"))
+    return scored.withColumn("rec_rank", rank).filter(F.col("rec_rank") <= top_k)
+
+
 def split_by_user(frame: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """ceil(test_size x users) users chosen by seeded hash are ``test``, the rest ``train``."""
     users = frame.select("user_id").distinct().withColumn("_h", seeded_hash(seed, "user_id"))

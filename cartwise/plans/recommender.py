@@ -21,6 +21,13 @@ def features_frame(b: BasketData, n_neg: int = 3, seed: int = 42) -> DataFrame:
     return rc.recommender_features(rc.negative_sample(_sample(b), n_neg, seed))
 
 
+def latest_candidates(b: BasketData, limits: DataFrame) -> DataFrame:
+    """Feature rows of all products that each user bought, as of the user's latest order."""
+    latest = rc.labelled_candidates(rc.recent_snapshots(b.orders, 1), b.basket)
+    sample = rc.training_sample(latest, rc.user_feats(b.orders), rc.product_feats(b.lines, b.products))
+    return rc.recommender_features(sample, limits)
+
+
 def recent_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten latest prior/train orders."""
     return rc.recent_snapshots(BasketData.read(spark, data_dir).orders)

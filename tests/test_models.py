@@ -3,9 +3,11 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cartwise.operators import models as ml
 from cartwise.plans import models as jobs
+from cartwise.plans.basket import BasketData
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +75,30 @@ def test_saved_model_gives_same_scores(spark, sf001, rec):
     assert top.groupby(["user_id", "snapshot_order_number"]).rec_rank.max().max() <= 10
 
 
+def test_recommendations_rank_all_bought_products_by_the_saved_model(spark, sf001, rec):
+    got = jobs.next_order_recommendations(spark, sf001).toPandas()
+    b = BasketData.read(spark, sf001)
+    latest = b.orders.where("eval_set != 'test'").groupBy("user_id").agg(F.max("order_number").alias("latest"))
+    bought = b.basket.where("eval_set != 'test'").select("user_id", "product_id").distinct().join(latest, "user_id")
+    sizes = bought.groupBy("user_id").count().toPandas().set_index("user_id")["count"].clip(upper=10)
+    per_user = got.groupby("user_id")
+    assert per_user.size().sort_index().equals(sizes.sort_index().rename(None))
+    assert (per_user.rec_rank.max() == per_user.size()).all() and not got.duplicated(["user_id", "product_id"]).any()
+    known = got.merge(bought.toPandas(), on=["user_id", "product_id"])
+    assert len(known) == len(got) and (known.latest == known.snapshot_order_number).all()
+    ordered = got.sort_values(["user_id", "score", "product_id"], ascending=[True, False, True])
+    assert (ordered.groupby("user_id").cumcount() + 1 == ordered.rec_rank).all()
+    saved = jobs.score_with_saved_model(spark, sf001).toPandas()
+    both = got.merge(saved, on=["user_id", "snapshot_order_number", "product_id"], suffixes=("", "_saved"))
+    assert len(both) and np.allclose(both.score, both.score_saved, rtol=0, atol=1e-12)
+
+
+def test_reports_read_the_latest_scores_and_fit_nothing(spark, sf001, rec, monkeypatch):
+    monkeypatch.setattr(ml, "fit", lambda *_: pytest.fail("a report trained a model"))
+    found = jobs.recommender_topk_metrics(spark, sf001).toPandas()
+    assert np.allclose(found, ml.topk_metrics(spark.createDataFrame(rec)).toPandas(), rtol=1e-9)
+
+
 def test_churn_ltv_and_calibration(spark, sf001):
     churn = jobs.train_churn(spark, sf001).toPandas()
     assert churn.churn_probability.between(0, 1).all()
