@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cartwise.functions.numeric import gap_is_valid, parse_gap
 
@@ -296,23 +295,24 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 
 def column_catalog(tables: dict[str, DataFrame]) -> DataFrame:
-    """Columns of the loaded tables: type, nullability and position.
+    """Columns of the stored tables: type, nullability and position.
 
-    ``tables`` maps the five loaded table names to their DataFrames; types are
-    read from the frames, nullability from the stored schema.
+    ``tables`` maps table names to the stored tables.  Types are those in the
+    files.  ``not_null`` is true where the schema forbids nulls and the stored
+    column holds none, so a table written past the checks does not pass as clean.
     """
-    spark = next(iter(tables.values())).sparkSession
-    rows = []
+    catalog = None
     for table, df in tables.items():
-        declared = {c: nullable for c, _, nullable in STORED_SCHEMAS[table]}
-        for pos, field in enumerate(df.schema.fields, start=1):
-            rows.append((table, field.name, field.dataType.simpleString(),
-                         not declared.get(field.name, True), pos))
-    schema = T.StructType([
-        T.StructField("table_name", T.StringType(), False),
-        T.StructField("column_name", T.StringType(), False),
-        T.StructField("data_type", T.StringType(), False),
-        T.StructField("not_null", T.BooleanType(), False),
-        T.StructField("position", T.IntegerType(), False),
-    ])
-    return spark.createDataFrame(rows, schema)
+        required = {c for c, _, nullable in STORED_SCHEMAS[table] if not nullable}
+        nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
+        columns = nulls.select(F.inline(F.array(*[
+            F.struct(
+                F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name"),
+                F.lit(field.dataType.simpleString()).alias("data_type"),
+                (F.lit(field.name in required) & (F.col(field.name) == 0)).alias("not_null"),
+                F.lit(position).alias("position"),
+            )
+            for position, field in enumerate(df.schema.fields, start=1)
+        ])))
+        catalog = columns if catalog is None else catalog.unionByName(columns)
+    return catalog

@@ -4,6 +4,7 @@ import tempfile
 
 import pytest
 
+from cartwise.operators.cleaning import column_catalog
 from cartwise.plans import load, reorder
 from cartwise.plans.basket import BasketData
 from cartwise.streaming.ingest import compact, run_ingest
@@ -69,6 +70,20 @@ def test_column_catalog(spark, sf001):
     assert by[("products", "department_id")].position == 4
 
 
+def test_columns_with_nulls_are_not_listed_as_free_of_them(spark, odd):
+    out = tempfile.mkdtemp(prefix="catalog-")
+    load.run_load(spark, odd, out)
+    stored = {name: spark.read.parquet(f"{out}/{name}") for name in load.LOADED_TABLES}
+    for r in load.stored_columns(spark, out).collect():
+        assert r.data_type == dict(stored[r.table_name].dtypes)[r.column_name]
+        assert stored[r.table_name].columns[r.position - 1] == r.column_name
+        holds_null = not stored[r.table_name].where(f"{r.column_name} IS NULL").isEmpty()
+        assert r.not_null == (not holds_null and r.column_name != "days_since_prior_order")
+    nameless = stored["aisles"].selectExpr("aisle_id", "CAST(NULL AS string) AS aisle")
+    assert [r.not_null for r in column_catalog({"aisles": nameless.where("aisle_id IS NOT NULL")}).collect()] == [
+        True, False]
+
+
 def test_stream_ingest_restart_equals_batch_table(spark, odd):
     src = tempfile.mkdtemp(prefix="stream-src-")
     out = tempfile.mkdtemp(prefix="stream-out-")
