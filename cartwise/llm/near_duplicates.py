@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.llm.components import connected_components
@@ -137,19 +137,25 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, words: int, percent:
 
 
 def tiled(members: DataFrame, percent: int) -> DataFrame:
-    """Deal the members of each group (columns grp, size, node, n) to tiles of bounded size.
+    """Deal the members of each group (columns grp, size, low, high, node, n) to tiles of bounded size.
 
     A tile takes two neighbouring bands of set sizes, outside of which no pair
-    can link.  Large groups are also split by a hash into parts, with a tile
-    for each pair of parts.
+    can link.  The group's least and greatest n, low and high, tell its first
+    and last band; a tile of only one of them would repeat a part of the next
+    tile, so it is left out.  Large groups are also split by a hash into parts,
+    with a tile for each pair of parts.
     """
-    band = F.floor(F.log(F.col("n").cast("double")) / (math.log(100 / percent) * 1.001))
+    def band(n: str) -> Column:
+        return F.floor(F.log(F.col(n).cast("double")) / (math.log(100 / percent) * 1.001))
+
+    first, last = band("low"), F.greatest(band("low"), band("high") - 1)
     parts = F.ceil(F.col("size") / TILE).cast("int")
     own = F.pmod(F.xxhash64("node"), parts).cast("int")
-    dealt = members.withColumns({"_band": band, "_own": own, "_other": F.explode(F.sequence(F.lit(0), parts - 1))})
-    return dealt.withColumn("_low", F.explode(F.array(F.col("_band") - 1, F.col("_band")))).withColumn(
+    dealt = members.withColumns({"_own": own, "_other": F.explode(F.sequence(F.lit(0), parts - 1))})
+    bands = F.sequence(F.greatest(band("n") - 1, first), F.least(band("n"), last))
+    return dealt.withColumn("_low", F.explode(bands)).withColumn(
         "tile", F.xxhash64("grp", "_low", F.least("_own", "_other"), F.greatest("_own", "_other"))
-    ).drop("_band", "_own", "_other", "_low")
+    ).drop("_own", "_other", "_low")
 
 
 def may_link(n: np.ndarray, bits: list[bytes], percent: int) -> np.ndarray:
@@ -230,11 +236,16 @@ def join_tiles(tiles: DataFrame, rows: int, components: Callable[[pd.DataFrame],
 
 
 def comparable(rows: DataFrame, key: str, percent: int) -> DataFrame:
-    """Rows whose key has other members, with the number of them as ``size``; a pair must be close in n."""
-    groups = rows.groupBy(F.col(key).alias("_key")).agg(
-        F.count("*").alias("size"), F.min("n").alias("_low"), F.max("n").alias("_high")
-    ).where((F.col("size") > 2) | (F.col("size") == 2) & (100 * F.col("_low") >= percent * F.col("_high")))
-    return rows.join(groups, F.col(key) == F.col("_key")).drop("_key", "_low", "_high")
+    """Rows whose key has other members; a pair must be close in n.
+
+    Adds the key's number of rows as ``size`` and its least and greatest n as
+    ``low`` and ``high``.  The rows move once, to their key.
+    """
+    same = Window.partitionBy(key)
+    known = rows.withColumns({
+        "size": F.count("*").over(same), "low": F.min("n").over(same), "high": F.max("n").over(same)
+    })
+    return known.where((F.col("size") > 2) | (F.col("size") == 2) & (100 * F.col("low") >= percent * F.col("high")))
 
 
 def candidate_clusters(classes: DataFrame, percent: int) -> DataFrame:
@@ -243,7 +254,8 @@ def candidate_clusters(classes: DataFrame, percent: int) -> DataFrame:
     dealt = tiled(comparable(keyed, "grp", percent), percent).select("tile", "node", "n")
     members = stored(comparable(dealt, "tile", percent).select("tile", "node", "n"))
     bits = classes.select(F.col("node").alias("_node"), "bits")
-    tiles = members.join(bits, F.col("node") == F.col("_node")).drop("_node")
+    # Sorted by class, the bitmap that a class has in all its tiles compresses well on its way there.
+    tiles = members.join(bits.hint("merge"), F.col("node") == F.col("_node")).drop("_node")
 
     def by_bits(tile: pd.DataFrame) -> np.ndarray:
         return clusters(may_link(tile["n"].to_numpy(), tile["bits"].tolist(), percent))
@@ -260,22 +272,24 @@ def exact_components(
         classes.select(F.col("node").alias("_node"), "first_id", "text_hash", "n"), F.col("node") == F.col("_node")
     ).select("node", F.col("root").alias("grp"), "first_id", "text_hash", "n"))
     # A member with many n-grams takes the room of several.
-    sizes = members.groupBy(F.col("grp").alias("_root")).agg(F.sum(F.ceil(F.col("n") / ROW_GRAMS)).alias("size"))
+    sizes = members.groupBy(F.col("grp").alias("_root")).agg(
+        F.sum(F.ceil(F.col("n") / ROW_GRAMS)).alias("size"), F.min("n").alias("low"), F.max("n").alias("high")
+    )
     wanted = sized(members.join(sizes, F.col("grp") == F.col("_root")).drop("_root", "n"), BROADCAST_ROWS)
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("text")).join(
         wanted, F.col("_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("text_hash"))
-    ).select("node", "grp", "size", "text")
+    ).select("node", "grp", "size", "low", "high", "text")
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in trimmed(small_batches(batches, 3)):
-            sets = shingle_sets(batch.column(3), hasher, words)
+        for batch in trimmed(small_batches(batches, 5)):
+            sets = shingle_sets(batch.column(5), hasher, words)
             yield pa.RecordBatch.from_arrays([
-                *batch.columns[:3], pa.array([len(grams) for grams in sets], pa.int64()),
+                *batch.columns[:5], pa.array([len(grams) for grams in sets], pa.int64()),
                 pa.array([grams.tobytes() for grams in sets], pa.binary()),
-            ], names=["node", "grp", "size", "n", "grams"])
+            ], names=["node", "grp", "size", "low", "high", "n", "grams"])
 
-    members = texts.mapInArrow(with_sets, "node long, grp long, size long, n long, grams binary")
+    members = texts.mapInArrow(with_sets, "node long, grp long, size long, low long, high long, n long, grams binary")
     tiles = tiled(members, percent).select("tile", "node", "n", "grams")
 
     def by_sets(tile: pd.DataFrame) -> np.ndarray:

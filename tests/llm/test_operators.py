@@ -90,6 +90,19 @@ def test_near_duplicates_equal_all_pairs(docs, rows, monkeypatch, words, percent
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_components(rows, words, percent)
 
 
+def test_similar_sizes_share_one_tile(spark):
+    sizes = [100, 104, 110, 10, 1000, 900, 130, 125]
+    rows = [(1, node, n) for node, n in enumerate(sizes[:3])] + [(2, node, n) for node, n in enumerate(sizes)]
+    members = near_duplicates.comparable(spark.createDataFrame(rows, "grp long, node long, n long"), "grp", 80)
+    tiles = near_duplicates.tiled(members, 80).select("grp", "tile", "node").collect()
+    assert sorted(r.node for r in tiles if r.grp == 1) == [0, 1, 2]
+    assert len({r.tile for r in tiles if r.grp == 1}) == 1
+    together = {(a.node, b.node) for a in tiles for b in tiles if a.grp == b.grp == 2 and a.tile == b.tile}
+    for a, b in itertools.combinations(range(len(sizes)), 2):
+        if min(sizes[a], sizes[b]) * 100 >= 80 * max(sizes[a], sizes[b]):
+            assert (a, b) in together
+
+
 def test_language_model_base_is_exact_and_passes_do_not_matter(docs, rows, monkeypatch):
     monkeypatch.setattr(language_model, "SEGMENT_TOKENS", 2000)
     training = F.coalesce(F.col("doc_id") % 4 != 0, F.lit(False))
