@@ -1,4 +1,6 @@
+import itertools
 import math
+import re
 
 import pytest
 
@@ -72,6 +74,20 @@ def test_negative_sample_rules(spark, sf001):
         assert per_snap_out.get(k, 0) == min(3, n)
 
 
+def test_negatives_are_chosen_before_candidates_leave_their_user(spark, sf001, capsys):
+    rc.negative_sample(spark, sf001).explain()
+    plan = [line for line in capsys.readouterr().out.splitlines() if re.search("[A-Za-z]", line)]
+    depth = [re.search("[A-Za-z]", line).start() for line in plan]
+    window = next(
+        i for i, line in enumerate(plan) if re.search(r"Window \[row_number.*snapshot_order_number", line)
+    )
+    below = itertools.takewhile(lambda i: depth[i] > depth[window], range(window + 1, len(plan)))
+    ranked = "\n".join(plan[i] for i in below)
+    assert "snapshot_order_number" in ranked
+    assert "global_order_count" not in ranked
+    assert not re.search(r"hashpartitioning\(user_id#\d+L?, (product_id|snapshot_order_number)", ranked)
+
+
 def test_recommender_features_normalised(spark, sf001):
     rows = rc.recommender_features(spark, sf001).collect()
     assert min(r.pop_norm for r in rows) == 0.0
