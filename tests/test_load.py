@@ -1,4 +1,5 @@
 import os
+import re
 import shutil
 import tempfile
 
@@ -45,6 +46,18 @@ def test_gap_parsing_rounds_half_to_even(spark):
         assert got[junk][1] is False
 
 
+def test_order_lines_move_once_even_with_a_large_catalogue(spark, odd, capsys):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        load.clean_order_lines(spark, odd).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert not re.search(r"hashpartitioning\(order_id#\d+L?, product_id", plan)
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id#\d+L?, \d+\)", plan)) == 2  # orders and lines
+
+
 def test_load_star_schema_accounts_for_every_row_and_reruns(spark, odd):
     out = tempfile.mkdtemp(prefix="load-")
     first = {r.table_name: r for r in load.run_load(spark, odd, out).collect()}
