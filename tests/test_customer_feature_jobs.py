@@ -5,6 +5,7 @@ import re
 import pytest
 
 from cartwise.operators import forecast as forecast_operators
+from cartwise.operators import recommender as recommender_operators
 from cartwise.operators.recommender import rule_based_recommender
 from cartwise.plans import churn as ch
 from cartwise.plans import customers as cu
@@ -12,6 +13,7 @@ from cartwise.plans import forecast as fc
 from cartwise.plans import picking as pk
 from cartwise.plans import recommender as rc
 from cartwise.plans import reorder as ro
+from cartwise.plans.basket import BasketData
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -74,6 +76,21 @@ def test_negative_sample_rules(spark, sf001):
         assert per_snap_out.get(k, 0) == min(3, n)
 
 
+def test_negatives_are_weighed_inside_the_users_products(spark, sf001):
+    b = BasketData.read(spark, sf001)
+    snapshots = recommender_operators.recent_snapshots(b.orders)
+    few = recommender_operators.few_negatives(snapshots, b.basket, n_neg=2)
+    every = recommender_operators.labelled_candidates(snapshots, b.basket)
+    kept = recommender_operators.negative_sample(every, n_neg=2)
+    assert sorted(few.select(*kept.columns).collect()) == sorted(kept.collect())
+    assert few.count() < every.count()
+
+
+def test_features_read_the_written_sample(spark, sf001):
+    features = rc.recommender_features(spark, sf001)
+    assert all("sampled_candidates" in path for path in features.inputFiles())
+
+
 def test_negatives_are_chosen_before_candidates_leave_their_user(spark, sf001, capsys):
     rc.negative_sample(spark, sf001).explain()
     plan = [line for line in capsys.readouterr().out.splitlines() if re.search("[A-Za-z]", line)]
