@@ -58,6 +58,13 @@ def test_order_lines_move_once_even_with_a_large_catalogue(spark, odd, capsys):
     assert len(re.findall(r"Exchange hashpartitioning\(order_id#\d+L?, \d+\)", plan)) == 2  # orders and lines
 
 
+def test_reject_log_moves_lines_once(spark, odd, capsys):
+    load.line_reject_log(spark, odd).explain()
+    plan = capsys.readouterr().out
+    assert not re.search(r"hashpartitioning\(order_id#\d+L?, product_id", plan)
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id#\d+L?, \d+\)", plan)) == 2  # orders and lines
+
+
 def test_load_star_schema_accounts_for_every_row_and_reruns(spark, odd):
     out = tempfile.mkdtemp(prefix="load-")
     first = {r.table_name: r for r in load.run_load(spark, odd, out).collect()}
