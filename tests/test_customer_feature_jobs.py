@@ -112,6 +112,10 @@ def test_recommender_features_normalised(spark, sf001):
     assert all(r.global_avg_add_pos is not None for r in rows)
 
 
+def test_split_by_user_reads_the_written_sample(spark, sf001):
+    assert all("sampled_candidates" in path for path in rc.split_by_user(spark, sf001).inputFiles())
+
+
 def test_split_by_user_exact_and_disjoint(spark, sf001):
     split = rc.split_by_user(spark, sf001).collect()
     users = [r.user_id for r in split]
