@@ -137,21 +137,19 @@ def notice_spans(
         F.sequence(F.lit(0), F.size("_words") - gram),
         lambda i: F.xxhash64(*[F.get(F.col("_words"), i + k) for k in range(gram)]),
     )
-    # Texts without any known hash end here.  The outer explode keeps the
-    # optimizer from hashing all words again in a filter below it.
-    some = F.get(F.transform(F.array(hashes), lambda h: F.when(F.arrays_overlap(h, known), h)), F.lit(0))
-    rolled = docs.select(
-        "_id", "_text", F.posexplode_outer(F.when(F.size("_words") >= gram, some)).alias("at", "hash")
-    )
-    # Only places and hashes are exploded; the words at the few that match are read from the document again.
-    matches = rolled.join(F.broadcast(grams), "hash").groupBy(F.col("_id").alias("_id2"), F.col("_text").alias("_text2")).agg(
-        F.collect_set(F.struct("at", "gram", "notice", "label", "size", "place")).alias("_matches")
-    )
-    votes = docs.join(
-        sized(matches, items="_matches"), F.col("_id").eqNullSafe(F.col("_id2")) & (F.col("_text") == F.col("_text2"))
-    ).select("_id", "_text", F.inline(F.filter(
-        "_matches", lambda m: F.array_join(F.slice("_words", m["at"] + 1, gram), " ") == m["gram"]
-    )))
+    # Texts without any known hash end here; the others take the words at each place along, so that no text
+    # is read or moved again to compare them.  The outer explode keeps the optimizer from hashing all words
+    # again in a filter below it.
+    spelled = F.transform(F.sequence(F.lit(0), F.size("_words") - gram), lambda i: F.struct(
+        i.alias("at"), F.array_join(F.slice("_words", i + 1, gram), " ").alias("gram")
+    ))
+    some = F.get(F.transform(F.array(hashes), lambda h: F.when(F.arrays_overlap(h, known), spelled)), F.lit(0))
+    rolled = docs.select("_id", "_text", F.explode_outer(F.when(F.size("_words") >= gram, some)).alias("_place"))
+    matches = rolled.select("_id", "_text", "_place.*").join(F.broadcast(grams.drop("hash")), "gram")
+    # One row per text is shuffled; all that follows stays in its partition.
+    votes = matches.groupBy("_id", "_text").agg(
+        F.collect_set(F.struct("at", "notice", "label", "size", "place")).alias("_matches")
+    ).select("_id", "_text", F.inline("_matches"))
     document = ["_id", "_text", "notice", "label", "size"]
     diagonals = votes.groupBy(*document, (F.col("at") - F.col("place")).alias("diagonal")).agg(
         F.collect_set("place").alias("places"), F.min("at").alias("start"), (F.max("at") + gram).alias("end")

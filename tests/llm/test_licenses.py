@@ -49,3 +49,13 @@ def test_time_grows_with_the_text_not_its_square(spark):
         taken.append(time.time() - start)
         assert "bsd" in row.labels and len({span.start for span in row.spans}) == times
     assert taken[1] < 8 * taken[0]
+
+
+def test_texts_do_not_move_to_their_matches(spark, monkeypatch):
+    monkeypatch.setattr(licenses, "sized", lambda df, **_: df)  # as with too many matches to broadcast
+    notice = dict(licenses.NOTICES)["cc-by"]
+    docs = spark.createDataFrame([(1, 1, notice.split()), (2, 2, ["no", "such", "notice"])], "_id long, _text long, _words array<string>")
+    spans = licenses.notice_spans(docs, licenses.NOTICES)
+    plan = spans._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [(r._id, r.label, r.cover) for r in spans.filter("cover = 1").collect()] == [(1, "cc-by", 1.0)]
