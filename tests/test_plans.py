@@ -1,6 +1,8 @@
 """Plan shapes the jobs rely on at scale, checked on the physical plan."""
 
-from cartwise.plans import affinity
+import re
+
+from cartwise.plans import affinity, recommender
 from cartwise.plans.basket import BasketData
 
 
@@ -18,3 +20,14 @@ def test_one_row_totals_are_subqueries_not_cross_joins(spark, sf001):
     plan = physical_plan(affinity.pair_stats(spark, sf001))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "Subquery" in plan
+
+
+def test_recommender_pairs_stay_where_they_were_counted(spark, sf001):
+    key, before = "spark.sql.autoBroadcastJoinThreshold", spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set(key, "-1")  # as with a large catalogue
+    try:
+        plan = physical_plan(recommender.rule_based_recommender(spark, sf001))
+    finally:
+        spark.conf.set(key, before)
+    assert re.search(r"hashpartitioning\(prod_a#\d+L?, prod_b#", plan)
+    assert not re.search(r"hashpartitioning\(prod_[ab]#\d+L?, \d+", plan)
