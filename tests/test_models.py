@@ -143,3 +143,18 @@ def test_fit_refuses_missing_columns_and_empty_frames(spark):
         ml.fit(df, ["x", "y"], "label", "classifier", "user_id")
     with pytest.raises(ValueError, match="no training rows"):
         ml.fit(df.limit(0), ["x"], "label", "classifier", "user_id")
+
+
+def test_split_moves_no_rows_and_agrees_with_the_split_of_users(spark):
+    rows = spark.createDataFrame([(user, n) for user in [*range(23), None] for n in range(3)], "user_id long, n int")
+    split = jobs.rc.with_split(rows, rows)
+    assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
+    by_user = {r.user_id: r.split for r in jobs.rc.split_by_user(rows.where("user_id is not null")).collect()}
+    assert sorted(by_user.values()).count("test") == math.ceil(0.2 * 23)
+    known = jobs.rc.with_split(rows, rows.where("user_id is not null")).collect()
+    assert len(known) == 72
+    assert all(r.split == by_user.get(r.user_id, "train") for r in known)
+
+
+def test_recommender_trains_on_the_written_sample(spark, sf001):
+    assert all("sampled_candidates" in path for path in jobs._recommender_data(spark, sf001).inputFiles())
