@@ -158,3 +158,21 @@ def test_split_moves_no_rows_and_agrees_with_the_split_of_users(spark):
 
 def test_recommender_trains_on_the_written_sample(spark, sf001):
     assert all("sampled_candidates" in path for path in jobs._recommender_data(spark, sf001).inputFiles())
+
+
+def _inputs_of(monkeypatch, module, name, position):
+    """Files that the given argument of a function is read from, noted as the function is called."""
+    files, called = [], getattr(module, name)
+
+    def noting(*args, **kwargs):
+        files.extend(args[position].inputFiles())
+        return called(*args, **kwargs)
+
+    monkeypatch.setattr(module, name, noting)
+    return files
+
+
+def test_churn_users_are_split_from_written_features(spark, sf001, monkeypatch):
+    files = _inputs_of(monkeypatch, jobs.rc, "smallest_by_hash", 0)
+    jobs._churn_data(spark, sf001)
+    assert files and all("/work/churn/" in path for path in files)
