@@ -176,3 +176,9 @@ def test_churn_users_are_split_from_written_features(spark, sf001, monkeypatch):
     files = _inputs_of(monkeypatch, jobs.rc, "smallest_by_hash", 0)
     jobs._churn_data(spark, sf001)
     assert files and all("/work/churn/" in path for path in files)
+
+
+def test_forecast_features_read_written_sales(spark, sf001, monkeypatch):
+    files = _inputs_of(monkeypatch, jobs.fc, "sku_time_features", 0)
+    jobs._forecast_data(spark, sf001)
+    assert files and all("/work/window_sales/" in path for path in files)
