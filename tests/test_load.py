@@ -160,3 +160,15 @@ def test_a_second_export_leaves_the_first_result_readable(spark, odd, sf001):
     rows = first.count()
     reorder.reorder_training_rows(spark, sf001)
     assert first.count() == rows
+
+
+def test_load_joins_lines_to_the_written_orders(spark, sf001, tmp_path, monkeypatch):
+    files, called = [], load.cleaning.line_reject_log
+
+    def noting(lines, orders, products):
+        files.extend(orders.inputFiles())
+        return called(lines, orders, products)
+
+    monkeypatch.setattr(load.cleaning, "line_reject_log", noting)
+    load.run_load(spark, sf001, str(tmp_path))
+    assert files and all(f"{tmp_path}/orders/" in path for path in files)
